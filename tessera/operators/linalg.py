@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.runtime import ship_package
+
 
 @dataclass
 class GramStats:
@@ -55,6 +57,7 @@ def gram_stats(df: DataFrame, cols: list[str], group: str | None = None) -> dict
 
     With ``group`` (an integer column) returns ``{group value: GramStats}``.
     """
+    ship_package(df.sparkSession)
     d = len(cols)
     sel = [F.col(c).cast("double").alias(c) for c in cols]
     if group:
@@ -180,3 +183,23 @@ def predict_expr(model: LinearModel):
     for name, coef in zip(model.features, model.coefficients):
         expr = expr + F.lit(float(coef)) * F.col(name).cast("double")
     return expr
+
+
+def gram_stats_array(df: DataFrame, vec: str, dims: int) -> GramStats:
+    """Gram statistics of an array<double> column of length ``dims`` (null rows skipped)."""
+    ship_package(df.sparkSession)
+    data = df.select(F.col(vec).cast("array<double>").alias("x")).filter(F.col("x").isNotNull())
+
+    def partials(batches):
+        n, s, c = 0.0, np.zeros(dims), np.zeros((dims, dims))
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
+            n, s, c = n + len(x), s + x.sum(axis=0), c + x.T @ x
+        yield pd.DataFrame({"partial": [np.concatenate([[n], s, c.ravel()]).tolist()]})
+
+    parts = data.mapInPandas(partials, _partial_schema(None)).select(array_to_vector("partial").alias("v"))
+    row = parts.agg(Summarizer.sum(F.col("v")).alias("s")).first()
+    names = [f"x{i}" for i in range(dims)]
+    return _unflatten(names, row["s"].toArray())

@@ -19,11 +19,10 @@ cost one search, not a hot key.
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.knn import knn_grid
 from tessera.operators.ordered import row_index, running_sum
 from tessera.runtime import cut_lineage
 
@@ -79,23 +78,6 @@ def knn_vote_1d(
     return best.select(F.col("_v").alias(value), F.col("c_lab").alias("prediction"))
 
 
-def _cell(c, width):
-    return F.floor(F.col(c) / F.lit(width)).cast("long")
-
-
-def _cap_per_point(donors: DataFrame, coords: list[str], id_col: str, k: int, salts: int = 32) -> DataFrame:
-    """Keep the k smallest ids at each distinct coordinate (only those can be chosen).
-
-    Done in two steps, first per (coordinates, salt), so that one coordinate
-    shared by a huge number of rows is trimmed in parallel.
-    """
-    salted = donors.withColumn("_salt", F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts)))
-    w1 = Window.partitionBy(*coords, "_salt").orderBy(id_col)
-    step = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(*coords).orderBy(id_col)
-    return step.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k).drop("_r")
-
-
 def knn_mean_grid(
     queries: DataFrame,
     donors: DataFrame,
@@ -103,67 +85,31 @@ def knn_mean_grid(
     target: str,
     id_col: str,
     k: int,
-    start_width: float = 4.0,
-    max_rounds: int = 40,
+    start_width: float | None = 1.0,
 ) -> DataFrame:
     """Mean ``target`` of the ``k`` donors nearest (Euclidean over ``coords``) to each query point.
 
     Coordinates must be non-null.  Returns distinct query coordinates with
     ``neighbour_mean`` and ``neighbours`` (how many donors were averaged).
     """
-    spark = queries.sparkSession
-    dn = _cap_per_point(
-        donors.select(id_col, *coords, target).filter(F.col(target).isNotNull()), coords, id_col, k
+    vec = F.array(*[F.col(c).cast("double") for c in coords])
+    qpts = row_index(queries.select(*coords).distinct(), coords, name="_qid")
+    qpts = cut_lineage(qpts)
+    pts = donors.filter(F.col(target).isNotNull()).select(
+        F.col(id_col).alias("_pid"), vec.alias("vec"), F.col(target).alias("_t")
+    )
+    found = knn_grid(
+        qpts.select(F.col("_qid").alias("_pid"), vec.alias("vec")),
+        pts,
+        k=k,
+        id_col="_pid",
+        vec="vec",
+        start_width=start_width,
+        carry=["_t"],
+    )
+    means = found.groupBy("query_id").agg(
+        F.avg("_t").alias("neighbour_mean"), F.count(F.lit(1)).alias("neighbours")
+    )
+    return qpts.join(means, qpts["_qid"] == means["query_id"], "left").select(
+        *coords, "neighbour_mean", F.coalesce("neighbours", F.lit(0)).alias("neighbours")
     )
-    dn = cut_lineage(dn)
-    n_donors = dn.count()
-    qpts = queries.select(*coords).distinct()
-    if n_donors == 0:
-        return qpts.select(*coords, F.lit(None).cast("double").alias("neighbour_mean"), F.lit(0).alias("neighbours"))
-    bounds = dn.select(*coords).unionByName(qpts).agg(
-        *[(F.max(c) - F.min(c)).alias(c) for c in coords]
-    ).first()
-    span = max(float(bounds[c] or 0.0) for c in coords)
-
-    offsets = list(itertools.product([-1, 0, 1], repeat=len(coords)))
-    pending = cut_lineage(qpts)
-    done = []
-    width = float(start_width)
-    for _ in range(max_rounds):
-        covers_all = width >= span
-        d_cells = dn.select("*", *[_cell(c, width).alias(f"_c{i}") for i, c in enumerate(coords)])
-        off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
-        q_cells = pending.select(
-            *[F.col(c).alias(f"q_{c}") for c in coords],
-            F.explode(off).alias("_off"),
-        )
-        for i, c in enumerate(coords):
-            q_cells = q_cells.withColumn(f"_c{i}", _cell(f"q_{c}", width) + F.col("_off")[i])
-        cand = q_cells.drop("_off").join(d_cells, [f"_c{i}" for i in range(len(coords))])
-        dist = F.sqrt(sum((F.col(f"q_{c}") - F.col(c)) ** 2 for c in coords))
-        qkey = [f"q_{c}" for c in coords]
-        ranked = cand.select(*qkey, id_col, target, dist.alias("_d")).withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*qkey).orderBy("_d", id_col))
-        ).filter(F.col("_r") <= k)
-        per_q = ranked.groupBy(*qkey).agg(
-            F.avg(target).alias("neighbour_mean"),
-            F.count(F.lit(1)).alias("neighbours"),
-            F.max("_d").alias("_kth"),
-        )
-        per_q = per_q.select(*[F.col(f"q_{c}").alias(c) for c in coords], "neighbour_mean", "neighbours", "_kth")
-        if covers_all:
-            finished = per_q
-        else:
-            finished = per_q.filter((F.col("neighbours") == k) & (F.col("_kth") <= F.lit(width)))
-        finished = cut_lineage(finished.drop("_kth"))
-        done.append(finished)
-        if covers_all:
-            break
-        pending = cut_lineage(pending.join(finished.select(*coords), coords, "left_anti"))
-        if pending.isEmpty():
-            break
-        width *= 2.0
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out

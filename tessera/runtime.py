@@ -50,3 +50,41 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+_shipped_contexts: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per SparkContext).
+
+    Operators that run Python on executors call this before building their
+    plan.  The package is zipped into a fresh run folder and added with
+    ``addPyFile``, the same way code is shipped with ``--py-files``.  When the
+    work folder is not on the local file system (a cluster store) the package
+    is expected to be installed on the executors already.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _shipped_contexts:
+        return
+    folder = new_run_dir(spark, "pyfiles")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    if "://" in folder:
+        _shipped_contexts.add(key)
+        return
+    os.makedirs(folder, exist_ok=True)
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(folder, "tessera.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _shipped_contexts.add(key)
