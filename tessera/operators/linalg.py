@@ -32,6 +32,9 @@ class GramStats:
     sums: np.ndarray
     cross: np.ndarray
 
+    def __add__(self, other: "GramStats") -> "GramStats":
+        return GramStats(self.names, self.n + other.n, self.sums + other.sums, self.cross + other.cross)
+
     def __sub__(self, other: "GramStats") -> "GramStats":
         return GramStats(self.names, self.n - other.n, self.sums - other.sums, self.cross - other.cross)
 

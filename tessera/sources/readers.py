@@ -19,8 +19,22 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_table_stream(
     spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read table ``name`` as a stream of its files, oldest first."""
+    """Read table ``name`` as a stream of its files, oldest first.
+
+    A table stored as a folder of files is streamed as that folder.  A table
+    stored as one file is streamed from its parent folder, filtered to the
+    file's name, because the file source watches folders.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if _is_single_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file rather than a folder (checked through Spark's file listing)."""
+    files = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(files) == 1 and files[0].path.rstrip("/").endswith(path.rstrip("/").split("/")[-1])
