@@ -626,3 +626,93 @@ def run_holdout_split(spark, base_dir):
 
 def run_price_box_approx(spark, base_dir):
     return price_box_approx(clean_listings(snapshot(spark, base_dir)).kept)
+
+
+# ---------------------------------------------------------------- condition classifiers
+
+
+def _split_scaled(rows: DataFrame, test_fraction: float, seed: int):
+    """Seeded split of labelled rows and price min-max scaled on the training rows."""
+    labelled = rows.filter(F.col("condition").isNotNull() & F.col("price").isNotNull())
+    split = labelled.join(holdout_split(labelled, test_fraction, seed), "listing_id")
+    split = cut_lineage(split)
+    train = split.filter(~F.col("is_test"))
+    lo, hi = train.agg(F.min("price"), F.max("price")).first()
+    span = float(hi - lo) if lo is not None else 0.0
+    scaled = ((F.col("price") - F.lit(lo)).cast("double") / F.lit(span)) if span > 0 else F.lit(0.0)
+    split = split.withColumn("scaled_price", scaled)
+    return split.filter(~F.col("is_test")), split.filter(F.col("is_test"))
+
+
+def _majority_share(test: DataFrame) -> float | None:
+    counts = test.groupBy("condition").count().orderBy(F.desc("count")).limit(1).collect()
+    n = test.count()
+    return counts[0]["count"] / n if counts and n else None
+
+
+def condition_knn_accuracy(rows: DataFrame, k: int = 15, test_fraction: float = 0.3, seed: int = 42) -> DataFrame:
+    """Hold-out accuracy of the k-NN condition vote on scaled price."""
+    train, test = _split_scaled(rows, test_fraction, seed)
+    preds = knn_vote_1d(test, train, "scaled_price", "condition", "listing_id", k)
+    scored = test.join(preds, "scaled_price", "left")
+    acc = scored.agg(F.avg((F.col("prediction") == F.col("condition")).cast("double"))).first()[0]
+    return rows.sparkSession.createDataFrame(
+        [(train.count(), test.count(), acc, _majority_share(test))],
+        "train_rows bigint, test_rows bigint, accuracy double, majority_share double",
+    )
+
+
+def condition_svc(
+    rows: DataFrame, test_fraction: float = 0.2, seed: int = 42, n_components: int = 200, c: float = 1.0
+) -> DataFrame:
+    """Radial-kernel classifier of condition from scaled price, with its hold-out accuracy.
+
+    The kernel exp(-gamma |x - y|^2), gamma = 1 / (features * variance), is
+    approximated by random Fourier features (Rahimi and Recht, 2007) so that a
+    linear one-vs-rest support-vector classifier in MLlib can be trained on
+    the cluster; the penalty C maps to ``regParam = 1 / (C n)``.
+    """
+    import numpy as np
+    from pyspark.ml.classification import LinearSVC, OneVsRest
+    from pyspark.ml.feature import StringIndexer
+    from pyspark.ml.functions import array_to_vector
+
+    train, test = _split_scaled(rows, test_fraction, seed)
+    n_train = train.count()
+    var = train.agg(F.var_pop("scaled_price")).first()[0] or 0.0
+    gamma = 1.0 / var if var > 0 else 1.0
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, np.sqrt(2.0 * gamma), n_components)
+    b = rng.uniform(0.0, 2.0 * np.pi, n_components)
+    scale = float(np.sqrt(2.0 / n_components))
+    feats = F.array(*[F.lit(scale) * F.cos(F.col("scaled_price") * float(wi) + float(bi)) for wi, bi in zip(w, b)])
+    indexer = StringIndexer(inputCol="condition", outputCol="label", handleInvalid="keep").fit(train)
+
+    def prep(df):
+        return indexer.transform(df.withColumn("features", array_to_vector(feats)))
+
+    model = OneVsRest(
+        classifier=LinearSVC(regParam=1.0 / (c * max(n_train, 1)), maxIter=100)
+    ).fit(prep(train))
+    pred = model.transform(prep(test))
+    acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    return rows.sparkSession.createDataFrame(
+        [(n_train, test.count(), acc, _majority_share(test))],
+        "train_rows bigint, test_rows bigint, accuracy double, majority_share double",
+    )
+
+
+def _condition_rows(spark, base_dir):
+    clean, _, filled = prepared_stages(spark, base_dir)
+    return filled.select("listing_id").join(clean.select("listing_id", "condition", "price"), "listing_id")
+
+
+def run_condition_knn_accuracy(spark, base_dir):
+    return condition_knn_accuracy(_condition_rows(spark, base_dir))
+
+
+def run_condition_svc(spark, base_dir):
+    clean, _, filled = prepared_stages(spark, base_dir)
+    knn = condition_filled(clean, filled)
+    rows = knn.join(clean.select("listing_id", "price"), "listing_id")
+    return condition_svc(rows)
