@@ -131,8 +131,14 @@ def knn_grid(
         pending = cut_lineage(pending.join(result.select("query_id").distinct(), "query_id", "left_anti"))
         if pending.isEmpty():
             break
+        # A pending query that already has k candidates is final once the cell
+        # width reaches its k-th distance, so grow straight to the largest such
+        # distance (at least doubling, for queries still short of candidates).
+        kth = stats.join(pending.select("query_id"), "query_id", "left_semi").filter(F.col("_n") == k).agg(
+            F.max("_kth")
+        ).first()[0]
         exact = True
-        width *= 2.0
+        width = max(width * 2.0, float(kth) if kth is not None else 0.0)
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

@@ -42,22 +42,29 @@ def knn_vote_1d(
     to the smallest label.  Returns distinct query values with ``prediction``.
     """
     pts = labelled.select(F.col(id_col).alias("_id"), F.col(value).alias("_v"), F.col(label).alias("_lab"))
-    # R order: (value, id) ascending; L order: value ascending, id descending.
-    r_side = row_index(pts, ["_v", "_id"], name="pos").select(
-        "pos", F.col("_id").alias("r_id"), F.col("_v").alias("r_v"), F.col("_lab").alias("r_lab")
+    qv = queries.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    # One ordered pass over points and query values together, ordered by
+    # (value, points before queries, id).  The running count of points gives
+    # each point its position in (value, id) order and each query value the
+    # number of points at or below it.
+    marked = pts.select("_v", F.lit(0).alias("_t"), "_id", "_lab", F.lit(1).alias("_w")).unionByName(
+        qv.select("_v", F.lit(1).alias("_t"), F.lit(None).cast("long").alias("_id"),
+                  F.lit(None).cast(pts.schema["_lab"].dataType).alias("_lab"), F.lit(0).alias("_w"))
     )
-    l_side = row_index(pts, [F.col("_v"), F.col("_id").desc()], name="pos").select(
-        "pos", F.col("_id").alias("l_id"), F.col("_v").alias("l_v"), F.col("_lab").alias("l_lab")
+    counted = cut_lineage(running_sum(marked, "_w", ["_v", "_t", "_id"], name="_c"))
+    r_side = counted.filter(F.col("_t") == 0).select(
+        (F.col("_c") - 1).cast("long").alias("pos"), "_v", "_id", "_lab"
     )
-    both = r_side.join(l_side, "pos")
-
-    qv = queries.select(F.col(value).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    # Number of labelled points with value <= the query value.
-    marked = pts.select("_v", F.lit(1).alias("_w"), F.lit(0).alias("_t")).unionByName(
-        qv.select("_v", F.lit(0).alias("_w"), F.lit(1).alias("_t"))
+    placed = counted.filter(F.col("_t") == 1).select("_v", F.col("_c").cast("long").alias("_p"))
+    # Position in (value ascending, id descending) order: mirror each point
+    # inside the block of points sharing its value.
+    blocks = r_side.groupBy("_v").agg(F.min("pos").alias("_start"), F.count(F.lit(1)).alias("_size"))
+    l_side = r_side.join(blocks, "_v").select(
+        (2 * F.col("_start") + F.col("_size") - 1 - F.col("pos")).alias("pos"),
+        F.col("_id").alias("l_id"), F.col("_v").alias("l_v"), F.col("_lab").alias("l_lab"),
     )
-    placed = running_sum(marked, "_w", ["_v", "_t"], name="_p").filter(F.col("_t") == 1).select(
-        "_v", F.col("_p").cast("long").alias("_p")
+    both = r_side.select("pos", F.col("_id").alias("r_id"), F.col("_v").alias("r_v"), F.col("_lab").alias("r_lab")).join(
+        l_side, "pos"
     )
     cand = placed.select(
         "_v", "_p", F.explode(F.sequence(F.col("_p") - k, F.col("_p") + k - 1)).alias("pos")

@@ -42,8 +42,15 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._known: list[tuple[int, list[str]]] | None = None
 
     def _commits(self) -> list[tuple[int, list[str]]]:
+        """Commit records, read once per object and then kept up to date by ``merge``."""
+        if self._known is None:
+            self._known = self._read_commits()
+        return self._known
+
+    def _read_commits(self) -> list[tuple[int, list[str]]]:
         try:
             rows = (
                 self.spark.read.schema(_COMMIT_SCHEMA)
@@ -101,4 +108,5 @@ class VersionedTable:
         record.coalesce(1).write.mode("overwrite").json(
             f"{self.path}/_commits/c{version + 1:08d}"
         )
+        self._known = commits + [(version + 1, applied + [batch_id])]
         return True
