@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import shuffle_partitions
+from tessera.runtime import cut_lineage, shuffle_partitions
 
 _BUCKET = "_range_bucket"
 
@@ -24,10 +24,17 @@ def _as_cols(cols) -> list[Column]:
 
 
 def _ranged(df: DataFrame, order_by, n_ranges: int | None) -> DataFrame:
+    """Rows range-partitioned on the order key, tagged with their range number.
+
+    The range boundaries come from a sample of the input, so two evaluations
+    of the same plan over shuffled input could draw different boundaries.
+    Every operator here uses the ranged rows twice (inside each range, and for
+    the per-range summaries), so they are materialised once to the reliable
+    checkpoint folder and both uses read the same assignment.
+    """
     n = n_ranges or shuffle_partitions(df.sparkSession)
-    return df.repartitionByRange(n, *_as_cols(order_by)).withColumn(
-        _BUCKET, F.spark_partition_id()
-    )
+    ranged = df.repartitionByRange(n, *_as_cols(order_by)).withColumn(_BUCKET, F.spark_partition_id())
+    return cut_lineage(ranged)
 
 
 def row_index(

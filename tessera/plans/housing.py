@@ -33,7 +33,7 @@ from tessera.operators.ordered import forward_fill, row_index
 from tessera.runtime import cut_lineage, new_run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import AMENITY_COLUMNS
-from tessera.sources.store import VersionedTable, write_table
+from tessera.sources.store import VersionedTable, write_metrics, write_table
 
 DEFAULT_AS_OF = _dt.date(2024, 1, 1)
 
@@ -147,13 +147,19 @@ def amenity_flags(snap: DataFrame) -> DataFrame:
     return snap.select("listing_id", *[LF.amenity_flag(F.col(c)).alias(c) for c in AMENITY_COLUMNS])
 
 
+def _type_name(dtype) -> str:
+    """Lower-case SQL type name; timestamps with and without zone are both 'timestamp'."""
+    name = dtype.simpleString()
+    return "timestamp" if name == "timestamp_ntz" else name
+
+
 def profile(raw: DataFrame) -> DataFrame:
     """Spark type and non-null / null counts of every column, in one pass."""
     n = F.count(F.lit(1)).alias("_rows")
     counts = raw.agg(n, *[F.count(F.col(c)).alias(c) for c in raw.columns]).first()
     spark = raw.sparkSession
     rows = [
-        (f.name, f.dataType.simpleString(), int(counts[f.name]), int(counts["_rows"] - counts[f.name]))
+        (f.name, _type_name(f.dataType), int(counts[f.name]), int(counts["_rows"] - counts[f.name]))
         for f in raw.schema.fields
     ]
     return spark.createDataFrame(rows, "column_name string, data_type string, non_null bigint, nulls bigint")
@@ -456,7 +462,8 @@ def listing_features(spark: SparkSession, base_dir: str, out_dir: str, as_of=DEF
     run = build_features(spark, base_dir, as_of)
     features = write_table(run.features, f"{out_dir}/features")
     write_table(run.encoded, f"{out_dir}/encoded")
-    write_table(run.quarantine, f"{out_dir}/quarantine")
+    rejected = write_table(run.quarantine, f"{out_dir}/quarantine")
+    write_metrics(spark, f"{out_dir}/metrics", {"features": features.count(), "rejected": rejected.count()})
     for name, table in run.statistics.items():
         write_table(table, f"{out_dir}/statistics/ratio_{name}")
     for name, table in scoring_statistics(run.encoded).items():
@@ -571,7 +578,8 @@ def run_clean_fields(spark, base_dir):
     out = new_run_dir(spark, "listing_clean")
     res = clean_listings(snapshot(spark, base_dir))
     kept = write_table(res.kept, f"{out}/clean")
-    write_table(res.quarantine, f"{out}/quarantine")
+    rejected = write_table(res.quarantine, f"{out}/quarantine")
+    write_metrics(spark, f"{out}/metrics", {"kept": kept.count(), "rejected": rejected.count()})
     return kept
 
 

@@ -28,7 +28,7 @@ from tessera.operators.ordered import row_index
 from tessera.plans.housing import FEATURES, listing_features
 from tessera.runtime import cut_lineage, new_run_dir
 from tessera.sources.readers import read_table
-from tessera.sources.store import write_table
+from tessera.sources.store import write_metrics, write_table
 
 ALPHAS = [0.1, 0.5, 1.0]
 L1_RATIOS = [0.2, 0.5, 0.8]
@@ -241,11 +241,18 @@ def score_batch(spark: SparkSession, base_dir: str, trained: TrainedModel, out_d
     stats = load_statistics(spark, trained.stats_dir)
     reqs = distinct_requests(read_table(spark, base_dir, "listing_requests"))
     feats = request_features(reqs, stats)
-    incomplete = feats.dropna(subset=FEATURES).select("request_id")
-    write_table(feats.join(incomplete, "request_id", "left_anti"), f"{out_dir}/requests_with_null_feature")
+    report_null_features(feats, out_dir)
     return write_table(score_requests(feats, model), f"{out_dir}/scored")
 
 
+def report_null_features(feats: DataFrame, out_dir: str) -> DataFrame:
+    """Write the requests that have a null feature (they get no price) and their count."""
+    complete = feats.dropna(subset=FEATURES).select("request_id")
+    missing = write_table(feats.join(complete, "request_id", "left_anti"), f"{out_dir}/requests_with_null_feature")
+    write_metrics(feats.sparkSession, f"{out_dir}/request_metrics", {"requests_with_null_feature": missing.count()})
+    return missing
+
+
 def run_price_model_fit(spark, base_dir, alpha: float = DEFAULT_ALPHA, l1_ratio: float = DEFAULT_L1_RATIO):
     from tessera.plans.housing import build_features
 
@@ -272,7 +279,9 @@ def run_request_features(spark, base_dir):
     listing_features(spark, base_dir, f"{out}/listing")
     stats = load_statistics(spark, f"{out}/listing/statistics")
     reqs = distinct_requests(read_table(spark, base_dir, "listing_requests"))
-    return request_features(reqs, stats).drop("submitted_at")
+    feats = request_features(reqs, stats).drop("submitted_at")
+    report_null_features(feats, out)
+    return feats
 
 
 def run_request_scoring(spark, base_dir):

@@ -27,4 +27,10 @@ def reference_sql() -> dict[str, str]:
         "listing_amenity_flags": housing_sql.AMENITY_FLAGS_SQL,
         "listing_entrance_bucket": housing_sql.ENTRANCE_BUCKET_SQL,
         "listing_clean_fields": housing_sql.CLEAN_FIELDS_SQL,
+        "listing_group_mean_fill": housing_sql.GROUP_MEAN_FILL_SQL,
+        "listing_condition_knn_fill": housing_sql.CONDITION_KNN_FILL_SQL,
+        "listing_category_encoding": housing_sql.CATEGORY_ENCODING_SQL,
+        "listing_target_encoding": housing_sql.TARGET_ENCODING_SQL,
+        "listing_room_knn_impute": housing_sql.ROOM_KNN_IMPUTE_SQL,
+        "listing_features": housing_sql.LISTING_FEATURES_SQL,
     }

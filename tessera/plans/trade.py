@@ -34,7 +34,7 @@ from tessera.operators.ordered import forward_fill
 from tessera.runtime import new_run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import TRADE_MEASURES
-from tessera.sources.store import VersionedTable, write_table
+from tessera.sources.store import VersionedTable, write_metrics, write_table
 
 MONTH_KEY = ["report_id", "edition", "year", "month"]
 CURRENT_KEY = ["report_id", "year", "month"]
@@ -106,6 +106,7 @@ def load_monthly(spark: SparkSession, base_dir: str, out_dir: str) -> MonthlyLoa
     path = f"{out_dir}/monthly"
     monthly = write_table(monthly_lines(labelled), path, partition_by=["report_id"])
     dropped = incomplete_month_lines(labelled).agg(F.sum("dropped_incomplete")).first()[0]
+    write_metrics(spark, f"{out_dir}/load_metrics", {"dropped_incomplete_month_lines": int(dropped or 0)})
     labelled.unpersist()
     return MonthlyLoad(monthly.select(*MONTHLY_COLUMNS), int(dropped or 0), path)
 

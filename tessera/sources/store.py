@@ -110,3 +110,11 @@ class VersionedTable:
         )
         self._known = commits + [(version + 1, applied + [batch_id])]
         return True
+
+
+def write_metrics(spark: SparkSession, path: str, metrics: dict[str, int | float | None]) -> DataFrame:
+    """Write a small (metric, value) table of run figures, such as kept and rejected row counts."""
+    rows = [(k, None if v is None else float(v)) for k, v in metrics.items()]
+    df = spark.createDataFrame(rows, "metric string, value double")
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+    return df

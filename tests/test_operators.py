@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.clustering import dbscan_grid, silhouette_grid
 from tessera.operators.knn import knn_grid
@@ -33,6 +34,17 @@ def test_running_sum_matches_cumsum(spark):
     assert np.allclose(out["s"].to_numpy(), out["v"].cumsum().to_numpy())
 
 
+def test_running_sum_over_shuffled_input_is_consistent(spark):
+    # Input produced by a shuffle arrives in a different order on each evaluation.
+    base = spark.range(3000).select((F.col("id") % 997).alias("k"), F.lit(1).alias("w"))
+    shuffled = base.repartition(11).groupBy("k").agg(F.sum("w").alias("w")).unionByName(
+        base.repartition(7).select("k", "w")
+    )
+    out = running_sum(shuffled.withColumn("r", F.monotonically_increasing_id()), "w", ["k", "w", "r"], name="s", n_ranges=6)
+    sums = sorted(out.select("s").toPandas()["s"])
+    assert sums[-1] == 6000 and len(set(sums)) == len(sums)
+
+
 def test_forward_fill_within_groups_and_across_ranges(spark):
     rng = random.Random(3)
     rows = []
