@@ -30,23 +30,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.knn import distance
+from tessera.operators.knn import adjacent_cell_join, distance
 from tessera.runtime import cut_lineage, ship_package
 
 DEFAULT_PAIR_BUDGET = 2_000_000_000
 
 
-def neighbour_pairs(points: DataFrame, eps: float, block_dims: int = 3, budget: int = DEFAULT_PAIR_BUDGET) -> DataFrame:
-    """Pairs (a < b) of ``points(id, vec)`` with Euclidean distance <= eps, with the distance."""
-    dims = min(block_dims, int(points.select(F.min(F.size("vec"))).first()[0] or 0))
-    cells = [F.floor(F.col("vec")[i] / F.lit(float(eps))).cast("long").alias(f"_c{i}") for i in range(dims)]
-    p = points.select("id", "vec", *cells)
+def neighbour_pairs(
+    points: DataFrame, eps: float, block_dims: int = 3, budget: int = DEFAULT_PAIR_BUDGET, block: int = 512
+) -> DataFrame:
+    """Pairs (a < b) of ``points(id, vec)`` with Euclidean distance <= eps, with the distance.
+
+    Points go to cells of width eps over their first coordinates; only
+    adjacent cells can hold a pair.  Each cell is further cut into sub-blocks
+    of at most about ``block`` points (by a hash of the id).  Every
+    (query sub-block, neighbouring point sub-block) is one co-group: its two
+    sides are bounded, and NumPy computes the whole block of distances at
+    once, emitting only the pairs within eps.  Candidate pairs are counted
+    from the cell occupancy first, and the job stops above ``budget``.
+    """
+    ship_package(points.sparkSession)
+    lo, hi = points.select(F.min(F.size("vec")), F.max(F.size("vec"))).first()
+    dims = min(block_dims, int(lo or 0))
+    keys = [f"_c{i}" for i in range(dims)]
+    cells = [F.floor(F.col("vec")[i] / F.lit(float(eps))).cast("long").alias(k) for i, k in enumerate(keys)]
+    p = points.select("id", F.col("vec").cast("array<double>").alias("vec"), *cells)
     offsets = list(itertools.product([-1, 0, 1], repeat=dims))
     off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
-    keys = [f"_c{i}" for i in range(dims)]
 
-    # Candidate count from the cell occupancy table (one row per non-empty cell).
-    occ = p.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    occ = cut_lineage(
+        p.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+            *keys, "_n", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("int").alias("_s")
+        )
+    )
     near = occ.select(*keys, "_n", F.explode(off).alias("_o")).select(
         *[(F.col(k) + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)], F.col("_n").alias("_nq")
     )
@@ -54,13 +70,52 @@ def neighbour_pairs(points: DataFrame, eps: float, block_dims: int = 3, budget:
     if cand > 2 * budget:
         raise ValueError(f"{cand} candidate pairs exceed the budget of {budget}; use a smaller eps")
 
-    q = p.select(F.col("id").alias("a"), F.col("vec").alias("va"), *keys, F.explode(off).alias("_o")).select(
-        "a", "va", *[(F.col(k) + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
+    own = p.join(occ.select(*keys, "_s"), keys).withColumn(
+        "_salt", F.pmod(F.xxhash64("id"), F.col("_s")).cast("int")
+    ).drop("_s")
+    own = cut_lineage(own)
+    qk = [f"q{k}" for k in keys]
+    pk = [f"p{k}" for k in keys]
+    group = qk + ["q_salt"] + pk + ["p_salt"]
+    # Query side: each point, as a query, goes to every sub-block of every neighbouring cell.
+    q_side = own.select(F.col("id").alias("a"), F.col("vec").alias("va"), *[F.col(k).alias(f"q{k}") for k in keys],
+                        F.col("_salt").alias("q_salt"), F.explode(off).alias("_o"))
+    q_side = q_side.select(
+        "a", "va", *qk, "q_salt", *[(F.col(f"q{k}") + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
+    ).join(occ.select(*keys, "_s"), keys).select(
+        "a", "va", *qk, "q_salt", *[F.col(k).alias(f"p{k}") for k in keys],
+        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("p_salt"),
     )
-    pairs = q.join(p.select(F.col("id").alias("b"), F.col("vec").alias("vb"), *keys), keys).filter(
-        F.col("a") < F.col("b")
+    # Point side: each point sits in its own sub-block, once per neighbouring query sub-block.
+    p_side = own.select(F.col("id").alias("b"), F.col("vec").alias("vb"), *[F.col(k).alias(f"p{k}") for k in keys],
+                        F.col("_salt").alias("p_salt"), F.explode(off).alias("_o"))
+    p_side = p_side.select(
+        "b", "vb", *pk, "p_salt", *[(F.col(f"p{k}") - F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
+    ).join(occ.select(*keys, "_s"), keys).select(
+        "b", "vb", *pk, "p_salt", *[F.col(k).alias(f"q{k}") for k in keys],
+        F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("q_salt"),
+    )
+    limit = float(eps)
+
+    def block_pairs(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(qdf) == 0 or len(pdf) == 0:
+            return pd.DataFrame({"a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64"),
+                                 "d": pd.Series([], dtype="float64")})
+        qa = qdf["a"].to_numpy(np.int64)
+        pb = pdf["b"].to_numpy(np.int64)
+        xq = np.stack(qdf["va"].to_numpy())
+        xp = np.stack(pdf["vb"].to_numpy())
+        d2 = ((xq[:, None, :] - xp[None, :, :]) ** 2).sum(axis=2)
+        d = np.sqrt(d2)
+        mask = (qa[:, None] < pb[None, :]) & (d <= limit)
+        i, j = np.nonzero(mask)
+        return pd.DataFrame({"a": qa[i], "b": pb[j], "d": d[i, j]})
+
+    return (
+        q_side.groupBy(*group)
+        .cogroup(p_side.groupBy(*group))
+        .applyInPandas(block_pairs, "a long, b long, d double")
     )
-    return pairs.select("a", "b", distance(F.col("va"), F.col("vb")).alias("d")).filter(F.col("d") <= F.lit(float(eps)))
 
 
 def settings_frame(spark: SparkSession, grid: list[tuple[float, int]]) -> DataFrame:
@@ -73,36 +128,37 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     """Connected components labelled by their smallest node id, per setting.
 
     ``nodes(setting, id)``, ``edges(setting, a, b)`` undirected.  Returns
-    (setting, id, label).
+    (setting, id, label).  Each round every node of the current graph hooks
+    to its smallest neighbour (or itself), members are relabelled, and the
+    graph is contracted to the hooked nodes with duplicate edges removed.
+    Every non-isolated node merges each round, so the graph shrinks fast;
+    dense graphs collapse after one pass over their edges.  A component's
+    smallest id never hooks elsewhere, so it ends as the label.
     """
-    both = edges.select("setting", "a", "b").unionByName(
-        edges.select("setting", F.col("b").alias("a"), F.col("a").alias("b"))
-    )
-    both = cut_lineage(both)
+    graph = edges.select("setting", "a", "b").filter(F.col("a") != F.col("b"))
+    graph = graph.unionByName(graph.select("setting", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    graph = cut_lineage(graph)
     labels = cut_lineage(nodes.select("setting", "id", F.col("id").alias("label")))
     for _ in range(max_rounds):
-        nb = both.join(
-            labels.select("setting", F.col("id").alias("b"), F.col("label").alias("lb")), ["setting", "b"]
-        ).groupBy("setting", "a").agg(F.min("lb").alias("nb"))
-        step = labels.join(nb.withColumnRenamed("a", "id"), ["setting", "id"], "left").select(
-            "setting", "id", F.least("label", F.coalesce("nb", "label")).alias("label")
+        if graph.isEmpty():
+            break
+        hook = graph.groupBy("setting", "a").agg(F.min("b").alias("m")).select(
+            "setting", F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("parent")
         )
-        # Pointer jumping: adopt the label of one's label.
-        jumped = step.alias("x").join(
-            step.select("setting", F.col("id").alias("label"), F.col("label").alias("ll")),
-            ["setting", "label"],
-            "left",
-        ).select("setting", "id", F.least("label", F.coalesce("ll", "label")).alias("label"))
-        jumped = cut_lineage(jumped)
-        changed = (
-            jumped.join(labels.select("setting", "id", F.col("label").alias("old")), ["setting", "id"])
-            .filter(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        hook = cut_lineage(hook)
+        labels = cut_lineage(
+            labels.join(hook.withColumnRenamed("node", "label"), ["setting", "label"], "left").select(
+                "setting", "id", F.coalesce("parent", "label").alias("label")
+            )
         )
-        labels = jumped
-        if changed == 0:
-            break
+        contracted = (
+            graph.join(hook.select("setting", F.col("node").alias("a"), F.col("parent").alias("pa")), ["setting", "a"])
+            .join(hook.select("setting", F.col("node").alias("b"), F.col("parent").alias("pb")), ["setting", "b"])
+            .select("setting", F.col("pa").alias("a"), F.col("pb").alias("b"))
+            .filter(F.col("a") != F.col("b"))
+            .distinct()
+        )
+        graph = cut_lineage(contracted)
     return labels
 
 

@@ -22,20 +22,68 @@ from pyspark.sql import functions as F
 from tessera.runtime import cut_lineage
 
 
-def sq_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance of two equal-length arrays (JVM-side, no Python)."""
+def sq_distance(a: Column, b: Column, dims: int | None = None) -> Column:
+    """Squared Euclidean distance of two equal-length arrays (JVM-side, no Python).
+
+    With the length known, the sum is written out term by term so whole-stage
+    code generation compiles it to plain arithmetic; otherwise a higher-order
+    function handles any length.
+    """
+    if dims:
+        total = None
+        for i in range(dims):
+            d = a[i] - b[i]
+            total = d * d if total is None else total + d * d
+        return total
     diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
     return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def distance(a: Column, b: Column) -> Column:
-    return F.sqrt(sq_distance(a, b))
+def distance(a: Column, b: Column, dims: int | None = None) -> Column:
+    return F.sqrt(sq_distance(a, b, dims))
 
 
 def _cells(vec: Column, dims: int, width: float) -> list[Column]:
     return [F.floor(vec[i] / F.lit(width)).cast("long") for i in range(dims)]
 
 
+def adjacent_cell_join(
+    queries: DataFrame,
+    points: DataFrame,
+    cells: list[str],
+    groups: list[str],
+    query_id: str,
+    block: int = 256,
+) -> DataFrame:
+    """Pair each query row with the point rows of its own and adjacent cells (equal ``groups``).
+
+    Both inputs carry integer cell columns ``cells``.  The point side is
+    shifted to every neighbouring query cell (3^d offsets) and joined on the
+    query's own cell, so no cross join is formed.  A query cell with many
+    queries is split into sub-blocks of about ``block`` queries by a hash of
+    the query id, and the neighbouring points are replicated to each
+    sub-block: one crowded cell becomes many tasks instead of one huge one.
+    """
+    keys = groups + cells
+    occupancy = queries.groupBy(*keys).agg(F.count(F.lit(1)).alias("_nq")).select(
+        *keys, F.greatest(F.lit(1), F.ceil(F.col("_nq") / F.lit(block))).cast("int").alias("_s")
+    )
+    salted_q = queries.join(occupancy, keys).withColumn(
+        "_salt", F.pmod(F.xxhash64(F.col(query_id)), F.col("_s")).cast("int")
+    ).drop("_s")
+    offsets = list(itertools.product([-1, 0, 1], repeat=len(cells)))
+    off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
+    shifted = points.select("*", F.explode(off).alias("_o"))
+    shifted = shifted.select(
+        *[c for c in points.columns if c not in cells],
+        *[(F.col(c) - F.col("_o")[i]).alias(c) for i, c in enumerate(cells)],
+    )
+    replicated = shifted.join(occupancy, keys).select(
+        "*", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_salt")
+    ).drop("_s")
+    return salted_q.join(replicated, keys + ["_salt"]).drop("_salt")
+
+
 def cap_identical(points: DataFrame, id_col: str, vec: str, keep: int, key: str | None = None, salts: int = 32) -> DataFrame:
     """Keep the ``keep`` smallest ids among points with identical vectors (and key).
 
@@ -84,7 +132,9 @@ def knn_grid(
         return queries.sparkSession.createDataFrame(
             [], f"query_id long, rank int, {id_col} long, distance double"
         )
-    dims = min(block_dims, int(dims_row["d"]))
+    full_dims = int(dims_row["d"])
+    same_length = pts.select(F.max(F.size(vec))).first()[0] == full_dims
+    dims = min(block_dims, full_dims)
     spans = pts.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
     qspans = queries.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
     span = max([float(spans[f"s{i}"] or 0.0) for i in range(dims)] + [float(qspans[f"s{i}"] or 0.0) for i in range(dims)])
@@ -95,25 +145,21 @@ def knn_grid(
         n_points = max(pts.count(), 1)
         width = max(span * min(1.0, (4.0 * k / n_points)) ** (1.0 / dims), 1e-9)
 
-    offsets = list(itertools.product([-1, 0, 1], repeat=dims))
-    off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
     pending = cut_lineage(queries.select(F.col(id_col).alias("query_id"), F.col(vec).alias("q_vec"), *keys))
     done = []
     for round_no in range(max_rounds):
         covers_all = width >= span
+        cell_cols = [f"_c{i}" for i in range(dims)]
         p_cells = pts.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col(vec), dims, width))])
-        q_cells = pending.select("query_id", "q_vec", *keys, F.explode(off).alias("_off"))
-        q_cells = q_cells.select(
-            "query_id",
-            "q_vec",
-            *keys,
-            *[(c + F.col("_off")[i]).alias(f"_c{i}") for i, c in enumerate(_cells(F.col("q_vec"), dims, width))],
+        q_cells = pending.select(
+            "query_id", "q_vec", *keys, *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col("q_vec"), dims, width))]
         )
-        cand = q_cells.join(p_cells, keys + [f"_c{i}" for i in range(dims)])
+        cand = adjacent_cell_join(q_cells, p_cells, cell_cols, keys, "query_id")
         if exclude_self:
             cand = cand.filter(F.col("query_id") != F.col(id_col))
         ranked = cand.select(
-            "query_id", id_col, *carry, distance(F.col("q_vec"), F.col(vec)).alias("distance")
+            "query_id", id_col, *carry,
+            distance(F.col("q_vec"), F.col(vec), full_dims if same_length else None).alias("distance")
         ).withColumn(
             "rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", id_col))
         ).filter(F.col("rank") <= k)
