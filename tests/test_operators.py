@@ -272,3 +272,21 @@ def test_gaussian_mixture_finds_planted_clusters(spark):
     assert int(np.argmin(bics)) == 1
     labels = assign_components(df, "vec", models[1]).orderBy("id").toPandas()["component"].to_numpy()
     assert len(set(labels[:150])) == 1 and len(set(labels[150:])) == 1 and labels[0] != labels[-1]
+
+
+def test_approximate_knn_recall_and_completeness(spark):
+    rng = np.random.default_rng(21)
+    centers = rng.normal(0, 6, (4, 12))
+    pts = []
+    for i in range(600):
+        c = i % 4
+        pts.append((i, [float(v) for v in centers[c] + rng.normal(0, 1.5, 12)], c if i % 50 else 9))
+    df = spark.createDataFrame(pts, "id long, vec array<double>, grp int")
+    exact = knn_grid(df, df, k=3, key="grp", exclude_self=True).toPandas()
+    approx = knn_grid(df, df, k=3, key="grp", exclude_self=True, exact=False).toPandas()
+    e = {q: set(g["id"]) for q, g in exact.groupby("query_id")}
+    a = {q: set(g["id"]) for q, g in approx.groupby("query_id")}
+    assert e.keys() == a.keys()
+    assert all(len(a[q]) == len(e[q]) for q in e)
+    recall = np.mean([len(a[q] & e[q]) / len(e[q]) for q in e])
+    assert recall >= 0.9
