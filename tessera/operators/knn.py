@@ -112,6 +112,7 @@ def knn_grid(
     max_rounds: int = 40,
     exact: bool = True,
     carry: list[str] | None = None,
+    growth: float = 2.0,
 ) -> DataFrame:
     """The ``k`` nearest points of each query: (query id, rank, point id, distance, carry...).
 
@@ -121,31 +122,38 @@ def knn_grid(
     ``exact=False`` only one round is run and queries without k candidates are
     completed by the exact rounds, so each query still gets every neighbour its
     key allows (an approximate answer at the cost of one join).
-    ``carry`` lists point columns returned beside each neighbour.
+    ``carry`` lists point columns returned beside each neighbour.  Cells of
+    unfinished queries grow by at least ``growth`` per round; the unfinished
+    queries thin out quickly, so a larger factor buys fewer rounds for a few
+    more candidate pairs.
     """
     carry = list(carry or [])
     keys = [key] if key else []
     pts = points.select(id_col, vec, *keys, *carry).filter(F.col(vec).isNotNull())
     pts = cut_lineage(cap_identical(pts, id_col, vec, k + (1 if exclude_self else 0), key))
-    dims_row = pts.select(F.min(F.size(vec)).alias("d")).first()
-    if dims_row is None or dims_row["d"] is None:
+    shape = pts.agg(F.min(F.size(vec)).alias("lo"), F.max(F.size(vec)).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if shape is None or shape["lo"] is None:
         return queries.sparkSession.createDataFrame(
             [], f"query_id long, rank int, {id_col} long, distance double"
         )
-    full_dims = int(dims_row["d"])
-    same_length = pts.select(F.max(F.size(vec))).first()[0] == full_dims
+    full_dims = int(shape["lo"])
+    same_length = shape["hi"] == full_dims
     dims = min(block_dims, full_dims)
-    spans = pts.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
-    qspans = queries.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
-    span = max([float(spans[f"s{i}"] or 0.0) for i in range(dims)] + [float(qspans[f"s{i}"] or 0.0) for i in range(dims)])
+
+    def _spans(df: DataFrame) -> list[float]:
+        row = df.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
+        return [float(row[f"s{i}"] or 0.0) for i in range(dims)]
+
+    span = max(_spans(pts) + _spans(queries))
     if start_width:
         width = float(start_width)
     else:
         # Cells expected to hold about 4k points if the points were spread evenly.
-        n_points = max(pts.count(), 1)
+        n_points = max(int(shape["n"]), 1)
         width = max(span * min(1.0, (4.0 * k / n_points)) ** (1.0 / dims), 1e-9)
 
     pending = cut_lineage(queries.select(F.col(id_col).alias("query_id"), F.col(vec).alias("q_vec"), *keys))
+    by_query = Window.partitionBy("query_id")
     done = []
     for round_no in range(max_rounds):
         covers_all = width >= span
@@ -157,34 +165,36 @@ def knn_grid(
         cand = adjacent_cell_join(q_cells, p_cells, cell_cols, keys, "query_id")
         if exclude_self:
             cand = cand.filter(F.col("query_id") != F.col(id_col))
-        ranked = cand.select(
-            "query_id", id_col, *carry,
-            distance(F.col("q_vec"), F.col(vec), full_dims if same_length else None).alias("distance")
-        ).withColumn(
-            "rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", id_col))
-        ).filter(F.col("rank") <= k)
-        stats = ranked.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"), F.max("distance").alias("_kth"))
+        ranked = (
+            cand.select(
+                "query_id", id_col, *carry,
+                distance(F.col("q_vec"), F.col(vec), full_dims if same_length else None).alias("distance"),
+            )
+            .withColumn("rank", F.row_number().over(by_query.orderBy("distance", id_col)))
+            .filter(F.col("rank") <= k)
+            # Same partitioning and order as the ranking: no further shuffle.
+            .withColumn("_n", F.count(F.lit(1)).over(by_query))
+            .withColumn("_kth", F.max("distance").over(by_query))
+        )
         if covers_all:
-            final_ids = stats.select("query_id")
+            final = F.lit(True)
         elif exact:
-            final_ids = stats.filter((F.col("_n") == k) & (F.col("_kth") <= F.lit(width))).select("query_id")
+            final = (F.col("_n") == k) & (F.col("_kth") <= F.lit(width))
         else:
-            final_ids = stats.filter(F.col("_n") == k).select("query_id")
-        result = cut_lineage(ranked.join(final_ids, "query_id", "left_semi"))
-        done.append(result)
+            final = F.col("_n") == k
+        ranked = cut_lineage(ranked.withColumn("_final", final))
+        done.append(ranked.filter(F.col("_final")))
         if covers_all:
             break
-        pending = cut_lineage(pending.join(result.select("query_id").distinct(), "query_id", "left_anti"))
-        if pending.isEmpty():
-            break
+        exact = True
         # A pending query that already has k candidates is final once the cell
         # width reaches its k-th distance, so grow straight to the largest such
-        # distance (at least doubling, for queries still short of candidates).
-        kth = stats.join(pending.select("query_id"), "query_id", "left_semi").filter(F.col("_n") == k).agg(
-            F.max("_kth")
-        ).first()[0]
-        exact = True
-        width = max(width * 2.0, float(kth) if kth is not None else 0.0)
+        # distance (at least by ``growth``, for queries still short of candidates).
+        kth = ranked.filter(~F.col("_final") & (F.col("_n") == k)).agg(F.max("_kth")).first()[0]
+        pending = cut_lineage(pending.join(ranked.filter(F.col("_final")).select("query_id"), "query_id", "left_anti"))
+        if pending.isEmpty():
+            break
+        width = max(width * growth, float(kth) if kth is not None else 0.0)
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)

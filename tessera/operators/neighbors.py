@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.knn import knn_grid
-from tessera.operators.ordered import row_index, running_sum
+from tessera.operators.ordered import running_sum
 from tessera.runtime import cut_lineage
 
 
@@ -93,6 +93,7 @@ def knn_mean_grid(
     id_col: str,
     k: int,
     start_width: float | None = 1.0,
+    growth: float = 4.0,
 ) -> DataFrame:
     """Mean ``target`` of the ``k`` donors nearest (Euclidean over ``coords``) to each query point.
 
@@ -100,8 +101,8 @@ def knn_mean_grid(
     ``neighbour_mean`` and ``neighbours`` (how many donors were averaged).
     """
     vec = F.array(*[F.col(c).cast("double") for c in coords])
-    qpts = row_index(queries.select(*coords).distinct(), coords, name="_qid")
-    qpts = cut_lineage(qpts)
+    # Query ids only need to be unique; the checkpoint fixes them before any reuse.
+    qpts = cut_lineage(queries.select(*coords).distinct().withColumn("_qid", F.monotonically_increasing_id()))
     pts = donors.filter(F.col(target).isNotNull()).select(
         F.col(id_col).alias("_pid"), vec.alias("vec"), F.col(target).alias("_t")
     )
@@ -112,6 +113,7 @@ def knn_mean_grid(
         id_col="_pid",
         vec="vec",
         start_width=start_width,
+        growth=growth,
         carry=["_t"],
     )
     means = found.groupBy("query_id").agg(

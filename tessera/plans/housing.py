@@ -229,8 +229,15 @@ class CleanResult:
     quarantine: DataFrame
 
 
-def clean_listings(snap: DataFrame, as_of=DEFAULT_AS_OF) -> CleanResult:
+def clean_listings(snap: DataFrame, as_of=DEFAULT_AS_OF, materialise: bool = False) -> CleanResult:
+    """Typed rows split into kept rows and quarantined rows with their reason.
+
+    With ``materialise`` the typed rows are checkpointed once and both outputs
+    read that checkpoint, so the snapshot is not computed twice.
+    """
     typed = typed_listings(snap, as_of).withColumn("reject_reason", reject_reason())
+    if materialise:
+        typed = cut_lineage(typed)
     kept = typed.filter(F.col("reject_reason").isNull()).select(*CLEAN_COLUMNS)
     quarantine = typed.filter(F.col("reject_reason").isNotNull())
     return CleanResult(kept, quarantine)
@@ -298,13 +305,21 @@ def fill_condition_knn(rows: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def encode_categories(rows: DataFrame) -> DataFrame:
-    """Five condition columns and the ordinal furniture code."""
-    return rows.select(
-        "listing_id",
+def _category_columns():
+    return [
         *LF.condition_columns(F.col("condition")),
         LF.furniture_code(F.col("furniture")).alias("furniture_encoded"),
-    )
+    ]
+
+
+def encode_categories(rows: DataFrame) -> DataFrame:
+    """Five condition columns and the ordinal furniture code."""
+    return rows.select("listing_id", *_category_columns())
+
+
+def with_categories(rows: DataFrame) -> DataFrame:
+    """``rows`` with the category codes added (a projection, no join)."""
+    return rows.select("*", *_category_columns())
 
 
 RATIO_LEVELS = {"city_avg": ["city"], "type_avg": ["type"], "street_avg": ["street", "city"]}
@@ -392,10 +407,9 @@ class FeatureRun:
 def prepared_stages(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF):
     """Snapshot, clean rows (checkpointed) and group-mean-filled rows."""
     snap = snapshot(spark, base_dir)
-    cleaned = clean_listings(snap, as_of)
-    clean = cut_lineage(cleaned.kept)
-    filled = cut_lineage(fill_group_means(clean))
-    return clean, cleaned.quarantine, filled
+    cleaned = clean_listings(snap, as_of, materialise=True)
+    filled = cut_lineage(fill_group_means(cleaned.kept))
+    return cleaned.kept, cleaned.quarantine, filled
 
 
 def condition_filled(clean: DataFrame, filled: DataFrame) -> DataFrame:
@@ -412,7 +426,8 @@ def build_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> F
         .join(knn, "listing_id")
         .join(extra, "listing_id")
     )
-    rows = rows.join(encode_categories(rows), "listing_id")
+    # Materialised once: the three ratio levels and the joined rows all read it.
+    rows = cut_lineage(with_categories(rows))
     rows, stats = encode_target_ratios(rows)
     rows = cut_lineage(rows)
     rows = impute_rooms_knn(rows)
@@ -576,7 +591,7 @@ def run_amenity_flags(spark, base_dir):
 
 def run_clean_fields(spark, base_dir):
     out = new_run_dir(spark, "listing_clean")
-    res = clean_listings(snapshot(spark, base_dir))
+    res = clean_listings(snapshot(spark, base_dir), materialise=True)
     kept = write_table(res.kept, f"{out}/clean")
     rejected = write_table(res.quarantine, f"{out}/quarantine")
     write_metrics(spark, f"{out}/metrics", {"kept": kept.count(), "rejected": rejected.count()})
