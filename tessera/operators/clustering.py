@@ -1,18 +1,20 @@
 """Density clustering (DBSCAN) and silhouette scores over vector rows.
 
 DBSCAN is written for a whole grid of (eps, min_samples) settings at once; a
-single run is a grid of one.  The plan:
-
-1. ``neighbour_pairs`` finds every pair within the largest eps with a blocked
-   self-join: points go to cells of width eps over their first few coordinates
-   and only adjacent cells are joined (a pair further apart in one coordinate
-   is further apart in full).  Candidate pairs are counted first and the job
-   stops above a budget instead of running out of memory.
-2. Each pair is tagged with the settings whose eps covers it; neighbour counts
-   give the core points of each setting.
-3. Core points joined by an edge share a cluster: minimum-label propagation
-   with pointer jumping, keyed by setting, checkpointed every round.
-4. A non-core point takes the smallest cluster id among its core neighbours;
+single run is a grid of one.  Points go to cells of width eps (the largest of
+the grid) over their first few coordinates, and only adjacent cells can hold
+neighbours (points further apart in one coordinate are further apart in
+full).  Crowded cells are cut into sub-blocks, and NumPy works on one bounded
+(query sub-block, point sub-block) co-group at a time.  The pairs within eps
+are never written out; each pass returns one small summary per block:
+
+1. neighbour counts per point and eps, summed into core flags per setting;
+2. within each block, the components of the core-core graph, returned as one
+   edge from every member to the smallest id of its component.  The union of
+   these stars is connected exactly like the full core graph, and has at most
+   one edge per point and block.  Minimum-label propagation with pointer
+   jumping then labels the global components, checkpointed every round;
+3. for non-core points, the smallest cluster among their core neighbours;
    points with none are noise (-1).
 
 The silhouette needs every pairwise distance.  Query points are taken in
@@ -36,92 +38,94 @@ from tessera.runtime import cut_lineage, ship_package
 DEFAULT_PAIR_BUDGET = 2_000_000_000
 
 
-def neighbour_pairs(
-    points: DataFrame, eps: float, block_dims: int = 3, budget: int = DEFAULT_PAIR_BUDGET, block: int = 512
-) -> DataFrame:
-    """Pairs (a < b) of ``points(id, vec)`` with Euclidean distance <= eps, with the distance.
-
-    Points go to cells of width eps over their first coordinates; only
-    adjacent cells can hold a pair.  Each cell is further cut into sub-blocks
-    of at most about ``block`` points (by a hash of the id).  Every
-    (query sub-block, neighbouring point sub-block) is one co-group: its two
-    sides are bounded, and NumPy computes the whole block of distances at
-    once, emitting only the pairs within eps.  Candidate pairs are counted
-    from the cell occupancy first, and the job stops above ``budget``.
+def _cell_layout(points: DataFrame, width: float, block_dims: int, block: int, budget: int):
+    """Points with their cell over the first coordinates and a sub-block salt, plus the cell occupancy.
+
+    Cells have width ``width``; a cell holding more than ``block`` points is cut
+    into sub-blocks by a hash of the id, so no co-group below grows past about
+    ``block`` x ``block`` distances, however crowded a cell is.  The number of
+    distances the adjacent-cell blocks will compute is counted from the
+    occupancy first, and the job stops above ``budget``.
     """
-    ship_package(points.sparkSession)
-    lo, hi = points.select(F.min(F.size("vec")), F.max(F.size("vec"))).first()
+    lo = points.select(F.min(F.size("vec"))).first()[0]
     dims = min(block_dims, int(lo or 0))
     keys = [f"_c{i}" for i in range(dims)]
-    cells = [F.floor(F.col("vec")[i] / F.lit(float(eps))).cast("long").alias(k) for i, k in enumerate(keys)]
-    p = points.select("id", F.col("vec").cast("array<double>").alias("vec"), *cells)
-    offsets = list(itertools.product([-1, 0, 1], repeat=dims))
-    off = F.array(*[F.array(*[F.lit(o) for o in t]) for t in offsets])
-
+    cells = [F.floor(F.col("vec")[i] / F.lit(float(width))).cast("long").alias(k) for i, k in enumerate(keys)]
+    p = points.select("*", *cells)
     occ = cut_lineage(
         p.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
             *keys, "_n", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("int").alias("_s")
         )
     )
-    near = occ.select(*keys, "_n", F.explode(off).alias("_o")).select(
+    near = occ.select(*keys, "_n", F.explode(_offsets(len(keys))).alias("_o")).select(
         *[(F.col(k) + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)], F.col("_n").alias("_nq")
     )
     cand = near.join(occ, keys).agg(F.sum(F.col("_nq") * F.col("_n"))).first()[0] or 0
     if cand > 2 * budget:
         raise ValueError(f"{cand} candidate pairs exceed the budget of {budget}; use a smaller eps")
-
     own = p.join(occ.select(*keys, "_s"), keys).withColumn(
         "_salt", F.pmod(F.xxhash64("id"), F.col("_s")).cast("int")
     ).drop("_s")
-    own = cut_lineage(own)
+    return cut_lineage(own), occ, keys
+
+
+def _offsets(dims: int):
+    return F.array(*[F.array(*[F.lit(o) for o in t]) for t in itertools.product([-1, 0, 1], repeat=dims)])
+
+
+def _block_cogroup(own: DataFrame, occ: DataFrame, keys: list[str], q_cols: list[str], p_cols: list[str],
+                   fn, schema: str) -> DataFrame:
+    """Run ``fn(queries, points)`` on every (query sub-block, adjacent point sub-block).
+
+    ``own`` holds id, vec, the cell ``keys`` and ``_salt``.  The query side has
+    ``a``, ``va`` and ``q_<col>`` for ``q_cols``; the point side ``b``, ``vb``
+    and ``p_<col>`` for ``p_cols``.  Every query meets every point of its own
+    and the adjacent cells exactly once, in groups of bounded size.
+    """
+    off = _offsets(len(keys))
     qk = [f"q{k}" for k in keys]
     pk = [f"p{k}" for k in keys]
     group = qk + ["q_salt"] + pk + ["p_salt"]
+    sizes = occ.select(*keys, "_s")
     # Query side: each point, as a query, goes to every sub-block of every neighbouring cell.
-    q_side = own.select(F.col("id").alias("a"), F.col("vec").alias("va"), *[F.col(k).alias(f"q{k}") for k in keys],
-                        F.col("_salt").alias("q_salt"), F.explode(off).alias("_o"))
+    q_side = own.select(F.col("id").alias("a"), F.col("vec").alias("va"), *[F.col(c).alias(f"q_{c}") for c in q_cols],
+                        *[F.col(k).alias(f"q{k}") for k in keys], F.col("_salt").alias("q_salt"),
+                        F.explode(off).alias("_o"))
     q_side = q_side.select(
-        "a", "va", *qk, "q_salt", *[(F.col(f"q{k}") + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
-    ).join(occ.select(*keys, "_s"), keys).select(
-        "a", "va", *qk, "q_salt", *[F.col(k).alias(f"p{k}") for k in keys],
+        "*", *[(F.col(f"q{k}") + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
+    ).drop("_o").join(sizes, keys).select(
+        "a", "va", *[f"q_{c}" for c in q_cols], *qk, "q_salt", *[F.col(k).alias(f"p{k}") for k in keys],
         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("p_salt"),
     )
     # Point side: each point sits in its own sub-block, once per neighbouring query sub-block.
-    p_side = own.select(F.col("id").alias("b"), F.col("vec").alias("vb"), *[F.col(k).alias(f"p{k}") for k in keys],
-                        F.col("_salt").alias("p_salt"), F.explode(off).alias("_o"))
+    p_side = own.select(F.col("id").alias("b"), F.col("vec").alias("vb"), *[F.col(c).alias(f"p_{c}") for c in p_cols],
+                        *[F.col(k).alias(f"p{k}") for k in keys], F.col("_salt").alias("p_salt"),
+                        F.explode(off).alias("_o"))
     p_side = p_side.select(
-        "b", "vb", *pk, "p_salt", *[(F.col(f"p{k}") - F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
-    ).join(occ.select(*keys, "_s"), keys).select(
-        "b", "vb", *pk, "p_salt", *[F.col(k).alias(f"q{k}") for k in keys],
+        "*", *[(F.col(f"p{k}") - F.col("_o")[i]).alias(k) for i, k in enumerate(keys)]
+    ).drop("_o").join(sizes, keys).select(
+        "b", "vb", *[f"p_{c}" for c in p_cols], *pk, "p_salt", *[F.col(k).alias(f"q{k}") for k in keys],
         F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("q_salt"),
     )
-    limit = float(eps)
+    return q_side.groupBy(*group).cogroup(p_side.groupBy(*group)).applyInPandas(fn, schema)
 
-    def block_pairs(qdf: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qdf) == 0 or len(pdf) == 0:
-            return pd.DataFrame({"a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64"),
-                                 "d": pd.Series([], dtype="float64")})
-        qa = qdf["a"].to_numpy(np.int64)
-        pb = pdf["b"].to_numpy(np.int64)
-        xq = np.stack(qdf["va"].to_numpy())
-        xp = np.stack(pdf["vb"].to_numpy())
-        d2 = ((xq[:, None, :] - xp[None, :, :]) ** 2).sum(axis=2)
-        d = np.sqrt(d2)
-        mask = (qa[:, None] < pb[None, :]) & (d <= limit)
-        i, j = np.nonzero(mask)
-        return pd.DataFrame({"a": qa[i], "b": pb[j], "d": d[i, j]})
-
-    return (
-        q_side.groupBy(*group)
-        .cogroup(p_side.groupBy(*group))
-        .applyInPandas(block_pairs, "a long, b long, d double")
-    )
 
+def _block_distances(qdf: pd.DataFrame, pdf: pd.DataFrame):
+    qa = qdf["a"].to_numpy(np.int64)
+    pb = pdf["b"].to_numpy(np.int64)
+    xq = np.stack(qdf["va"].to_numpy()).astype(np.float64)
+    xp = np.stack(pdf["vb"].to_numpy()).astype(np.float64)
+    d = np.sqrt(((xq[:, None, :] - xp[None, :, :]) ** 2).sum(axis=2))
+    d[qa[:, None] == pb[None, :]] = np.inf
+    return qa, pb, d
 
-def settings_frame(spark: SparkSession, grid: list[tuple[float, int]]) -> DataFrame:
-    return spark.createDataFrame(
-        [(i, float(e), int(m)) for i, (e, m) in enumerate(grid)], "setting int, eps double, min_samples int"
-    )
+
+def _flags(frame: pd.DataFrame, col: str) -> np.ndarray:
+    return np.stack(frame[col].to_numpy())
+
+
+def _empty(schema: dict) -> pd.DataFrame:
+    return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in schema.items()})
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -162,60 +166,148 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     return labels
 
 
-def dbscan_grid(points: DataFrame, grid: list[tuple[float, int]], block_dims: int = 3) -> DataFrame:
+def dbscan_grid(
+    points: DataFrame, grid: list[tuple[float, int]], block_dims: int = 3,
+    budget: int = DEFAULT_PAIR_BUDGET, block: int = 512,
+) -> DataFrame:
     """DBSCAN of ``points(id, vec)`` for every (eps, min_samples) in ``grid``.
 
     Returns (setting, id, cluster, is_core); cluster is the smallest core id of
-    the cluster, -1 for noise.
+    the cluster, -1 for noise.  A point is core when it and its neighbours
+    within eps number at least min_samples.
     """
     spark = points.sparkSession
-    points = cut_lineage(points.select("id", "vec"))
+    ship_package(spark)
     eps_values = sorted({float(e) for e, _ in grid})
-    settings = settings_frame(spark, grid)
-    pairs = cut_lineage(neighbour_pairs(points, max(eps_values), block_dims))
-    eps_arr = F.array(*[F.lit(e) for e in eps_values])
-    tagged = pairs.select("a", "b", F.explode(F.filter(eps_arr, lambda e: e >= F.col("d"))).alias("eps"))
-    tagged = cut_lineage(tagged)
-    ends = tagged.select("eps", F.col("a").alias("id")).unionByName(tagged.select("eps", F.col("b").alias("id")))
-    deg = ends.groupBy("eps", "id").agg(F.count(F.lit(1)).alias("_deg"))
-    per_setting = points.select("id", F.explode(F.array(*[F.lit(i) for i in range(len(grid))])).alias("setting")).join(
-        F.broadcast(settings), "setting"
+    e_index = {e: i for i, e in enumerate(eps_values)}
+    settings = spark.createDataFrame(
+        [(i, e_index[float(e)], int(m)) for i, (e, m) in enumerate(grid)], "setting int, e int, min_samples int"
     )
-    per_setting = per_setting.join(deg, ["eps", "id"], "left").select(
-        "setting", "id", ((F.coalesce("_deg", F.lit(0)) + 1) >= F.col("min_samples")).alias("is_core")
+    n_settings = len(grid)
+    setting_eps = np.array([float(e) for e, _ in grid])
+    eps_arr = np.array(eps_values)
+    own, occ, keys = _cell_layout(
+        points.select("id", F.col("vec").cast("array<double>").alias("vec")), max(eps_values), block_dims, block, budget
     )
-    per_setting = cut_lineage(per_setting)
-    core = per_setting.filter("is_core").select("setting", "id")
-    sedges = tagged.join(F.broadcast(settings.select("setting", "eps")), "eps")
-    core_edges = (
-        sedges.join(core.withColumnRenamed("id", "a"), ["setting", "a"])
-        .join(core.withColumnRenamed("id", "b"), ["setting", "b"])
-        .select("setting", "a", "b")
+
+    # 1. Neighbour counts within each eps, summed over the blocks of each point.
+    def degree_counts(qdf, pdf):
+        if len(qdf) == 0 or len(pdf) == 0:
+            return _empty({"a": "int64", "e": "int32", "n": "int64"})
+        qa, _, d = _block_distances(qdf, pdf)
+        cnt = (d[:, :, None] <= eps_arr[None, None, :]).sum(axis=1)
+        i, e = np.nonzero(cnt)
+        return pd.DataFrame({"a": qa[i], "e": e.astype(np.int32), "n": cnt[i, e].astype(np.int64)})
+
+    deg = _block_cogroup(own, occ, keys, [], [], degree_counts, "a long, e int, n long").groupBy(
+        F.col("a").alias("id"), "e"
+    ).agg(F.sum("n").alias("_deg"))
+    per_setting = own.select("id", F.explode(F.array(*[F.lit(i) for i in range(n_settings)])).alias("setting")).join(
+        F.broadcast(settings), "setting"
     )
-    labels = min_label_components(core, core_edges)
-    # Border points: smallest cluster among core neighbours.
-    non_core = per_setting.filter(~F.col("is_core")).select("setting", "id")
-    directed = sedges.select("setting", "a", "b").unionByName(
-        sedges.select("setting", F.col("b").alias("a"), F.col("a").alias("b"))
+    per_setting = cut_lineage(
+        per_setting.join(deg, ["id", "e"], "left").select(
+            "setting", "id", ((F.coalesce("_deg", F.lit(0)) + 1) >= F.col("min_samples")).alias("is_core")
+        )
     )
-    border = (
-        directed.join(non_core.withColumnRenamed("id", "a"), ["setting", "a"])
-        .join(labels.select("setting", F.col("id").alias("b"), "label"), ["setting", "b"])
-        .groupBy("setting", "a")
-        .agg(F.min("label").alias("blabel"))
-        .withColumnRenamed("a", "id")
+    flags = per_setting.groupBy("id").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("setting", "is_core"))), lambda x: x["is_core"]).alias("core")
     )
-    out = (
-        per_setting.join(labels, ["setting", "id"], "left")
-        .join(border, ["setting", "id"], "left")
-        .select(
-            "setting",
-            "id",
-            F.coalesce("label", "blabel", F.lit(-1)).cast("long").alias("cluster"),
-            "is_core",
+    own = cut_lineage(own.join(flags, "id"))
+
+    # 2. Core points within eps of each other share a cluster.  Each block
+    # labels the components of its own core-core graph and returns one edge
+    # from every member to the smallest id of its component: as connected as
+    # the block's graph, with at most one edge per point.
+    def component_stars(qdf, pdf):
+        if len(qdf) == 0 or len(pdf) == 0:
+            return _empty({"setting": "int32", "a": "int64", "b": "int64"})
+        qa, pb, d = _block_distances(qdf, pdf)
+        cq = _flags(qdf, "q_core")
+        cp = _flags(pdf, "p_core")
+        ids = np.unique(np.concatenate([qa, pb]))
+        qi = np.searchsorted(ids, qa)
+        pi = np.searchsorted(ids, pb)
+        big = len(ids)
+        seen: dict = {}
+        out = []
+        for s in range(n_settings):
+            sig = (setting_eps[s], cq[:, s].tobytes(), cp[:, s].tobytes())
+            if sig in seen:
+                pairs = seen[sig]
+            else:
+                adj = (d <= setting_eps[s]) & cq[:, s][:, None] & cp[:, s][None, :]
+                pairs = None
+                if adj.any():
+                    lab = np.arange(big)
+                    while True:
+                        mq = np.where(adj, lab[pi][None, :], big).min(axis=1)
+                        mp = np.where(adj, lab[qi][:, None], big).min(axis=0)
+                        new = lab.copy()
+                        np.minimum.at(new, qi, mq)
+                        np.minimum.at(new, pi, mp)
+                        new = new[new]
+                        if np.array_equal(new, lab):
+                            break
+                        lab = new
+                    involved = np.zeros(big, dtype=bool)
+                    involved[qi[adj.any(axis=1)]] = True
+                    involved[pi[adj.any(axis=0)]] = True
+                    nodes = np.nonzero(involved & (lab != np.arange(big)))[0]
+                    pairs = (ids[nodes], ids[lab[nodes]])
+                seen[sig] = pairs
+            if pairs is not None and len(pairs[0]):
+                out.append(pd.DataFrame({"setting": np.int32(s), "a": pairs[0], "b": pairs[1]}))
+        if not out:
+            return _empty({"setting": "int32", "a": "int64", "b": "int64"})
+        return pd.concat(out, ignore_index=True)
+
+    stars = _block_cogroup(own, occ, keys, ["core"], ["core"], component_stars, "setting int, a long, b long")
+    core = per_setting.filter("is_core").select("setting", "id")
+    labels = min_label_components(core, stars)
+
+    out = per_setting.join(labels, ["setting", "id"], "left")
+    if not per_setting.filter(~F.col("is_core")).isEmpty():
+        # 3. A non-core point takes the smallest cluster among its core neighbours.
+        lab_arr = labels.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("setting", "label"))).alias("m"))
+        labelled = cut_lineage(
+            own.join(lab_arr, "id", "left").select(
+                "*", F.array(*[F.coalesce(F.col("m")[s], F.lit(-1)).cast("long") for s in range(n_settings)]).alias("lab")
+            ).drop("m")
+        )
+
+        def border_labels(qdf, pdf):
+            if len(qdf) == 0 or len(pdf) == 0:
+                return _empty({"setting": "int32", "a": "int64", "label": "int64"})
+            qa, _, d = _block_distances(qdf, pdf)
+            cq = _flags(qdf, "q_core")
+            lp = _flags(pdf, "p_lab")
+            big = np.iinfo(np.int64).max
+            out = []
+            for s in range(n_settings):
+                mask = (d <= setting_eps[s]) & ~cq[:, s][:, None] & (lp[:, s] >= 0)[None, :]
+                rows = mask.any(axis=1)
+                if rows.any():
+                    m = np.where(mask, lp[:, s][None, :], big).min(axis=1)
+                    out.append(pd.DataFrame({"setting": np.int32(s), "a": qa[rows], "label": m[rows]}))
+            if not out:
+                return _empty({"setting": "int32", "a": "int64", "label": "int64"})
+            return pd.concat(out, ignore_index=True)
+
+        border = (
+            _block_cogroup(labelled, occ, keys, ["core"], ["lab"], border_labels, "setting int, a long, label long")
+            .groupBy("setting", F.col("a").alias("id"))
+            .agg(F.min("label").alias("blabel"))
         )
+        out = out.join(border, ["setting", "id"], "left")
+    else:
+        out = out.withColumn("blabel", F.lit(None).cast("long"))
+    return out.select(
+        "setting",
+        "id",
+        F.coalesce("label", "blabel", F.lit(-1)).cast("long").alias("cluster"),
+        "is_core",
     )
-    return out
 
 
 # ---------------------------------------------------------------- silhouette

@@ -168,6 +168,27 @@ def test_dbscan_matches_brute_force(spark, eps, min_samples):
     assert {int(r.id): bool(r.is_core) for r in got.itertuples()} == {int(i): bool(c) for i, c in zip(ids, core)}
 
 
+def test_dbscan_grid_of_settings_with_split_cells_matches_brute_force(spark):
+    # Tiny sub-blocks force crowded cells to split, so clusters must be joined across blocks.
+    rng = np.random.default_rng(5)
+    centers = np.array([[0, 0, 0, 0], [5, 1, 0, 2], [1, 6, -1, 0]], dtype=float)
+    x = np.vstack([c + rng.normal(0, 0.8, (30, 4)) for c in centers] + [rng.uniform(-4, 9, (12, 4)), x_dup(centers)])
+    ids = np.arange(len(x)) * 7 + 2
+    df = spark.createDataFrame([(int(i), [float(v) for v in row]) for i, row in zip(ids, x)], "id long, vec array<double>")
+    grid = [(1.0, 1), (1.5, 3), (1.5, 1), (0.6, 4), (2.5, 6), (2.5, 2)]
+    got = dbscan_grid(df, grid, block=8).toPandas()
+    for s, (eps, m) in enumerate(grid):
+        expected, core = _brute_dbscan(ids, x, eps, m)
+        part = got[got.setting == s]
+        assert {int(r.id): int(r.cluster) for r in part.itertuples()} == expected
+        assert {int(r.id): bool(r.is_core) for r in part.itertuples()} == {int(i): bool(c) for i, c in zip(ids, core)}
+
+
+def x_dup(centers):
+    """Points stacked on one spot, so that one cell is far denser than the rest."""
+    return np.repeat(centers[:1] + 0.1, 10, axis=0)
+
+
 def _brute_silhouette(x, labels):
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
     s = []
