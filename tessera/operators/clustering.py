@@ -32,7 +32,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.knn import adjacent_cell_join, distance
 from tessera.runtime import cut_lineage, ship_package
 
 DEFAULT_PAIR_BUDGET = 2_000_000_000
