@@ -6,8 +6,12 @@ points of its own and the adjacent cells (an equi-join on cell ids, never a
 cross join), optionally only within the same ``key`` (for example a cluster).
 Any point outside those cells differs by more than ``w`` in one blocked
 coordinate, so it is further than ``w`` away.  A query whose k-th candidate is
-within ``w`` is therefore final; the others go to the next round with cells
-twice as wide.  Once the cells cover the whole range every query is final.
+within ``w`` is therefore final.  The others go to the next round at their own
+cell width: a query that already has k candidates knows an upper bound on its
+k-th distance and jumps to cells that wide (so it finishes next round), one
+still short of candidates gets wider cells.  Queries of different widths share
+a round; the width tier is part of the join key.  Once the cells cover the
+whole range every query is final.
 
 Equal distances are ordered by the smaller point id.
 """
@@ -15,6 +19,7 @@ Equal distances are ordered by the smaller point id.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -152,22 +157,40 @@ def knn_grid(
         n_points = max(int(shape["n"]), 1)
         width = max(span * min(1.0, (4.0 * k / n_points)) ** (1.0 / dims), 1e-9)
 
-    pending = cut_lineage(queries.select(F.col(id_col).alias("query_id"), F.col(vec).alias("q_vec"), *keys))
+    # Each pending query searches at its own tier; tier t has cells of width
+    # width * growth**t.  The top tier is the first whose cells cover the range.
+    top_tier = 0
+    while width * growth ** top_tier < span:
+        top_tier += 1
+    tier_width = {t: width * growth ** t for t in range(top_tier + 1)}
+    pending = cut_lineage(
+        queries.select(F.col(id_col).alias("query_id"), F.col(vec).alias("q_vec"), *keys, F.lit(0).alias("_tier"))
+    )
+    tiers = [0]
     by_query = Window.partitionBy("query_id")
+    cell_cols = [f"_c{i}" for i in range(dims)]
     done = []
-    for round_no in range(max_rounds):
-        covers_all = width >= span
-        cell_cols = [f"_c{i}" for i in range(dims)]
-        p_cells = pts.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col(vec), dims, width))])
-        q_cells = pending.select(
-            "query_id", "q_vec", *keys, *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col("q_vec"), dims, width))]
+    # Every round moves each unfinished query up at least one tier, and the top
+    # tier finishes every query, so the loop always ends with complete answers.
+    for round_no in range(max(max_rounds, top_tier + 1)):
+        # Points are placed in the cells of every tier present this round;
+        # the tier is part of the join key, so a query only meets its own tier.
+        tier_list = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(tier_width[t]).alias("w")) for t in tiers])
+        p_cells = pts.select("*", F.explode(tier_list).alias("_tw")).select(
+            *pts.columns, F.col("_tw.t").alias("_tier"),
+            *[F.floor(F.col(vec)[i] / F.col("_tw.w")).cast("long").alias(c) for i, c in enumerate(cell_cols)],
+        )
+        w_of = F.create_map(*[x for t in tiers for x in (F.lit(t), F.lit(tier_width[t]))])
+        q_cells = pending.withColumn("_w", F.element_at(w_of, F.col("_tier"))).select(
+            "query_id", "q_vec", *keys, "_tier", "_w",
+            *[F.floor(F.col("q_vec")[i] / F.col("_w")).cast("long").alias(c) for i, c in enumerate(cell_cols)],
         )
-        cand = adjacent_cell_join(q_cells, p_cells, cell_cols, keys, "query_id")
+        cand = adjacent_cell_join(q_cells, p_cells, cell_cols, keys + ["_tier"], "query_id")
         if exclude_self:
             cand = cand.filter(F.col("query_id") != F.col(id_col))
         ranked = (
             cand.select(
-                "query_id", id_col, *carry,
+                "query_id", id_col, *carry, "_w",
                 distance(F.col("q_vec"), F.col(vec), full_dims if same_length else None).alias("distance"),
             )
             .withColumn("rank", F.row_number().over(by_query.orderBy("distance", id_col)))
@@ -176,25 +199,28 @@ def knn_grid(
             .withColumn("_n", F.count(F.lit(1)).over(by_query))
             .withColumn("_kth", F.max("distance").over(by_query))
         )
-        if covers_all:
-            final = F.lit(True)
-        elif exact:
-            final = (F.col("_n") == k) & (F.col("_kth") <= F.lit(width))
+        covers = F.col("_w") >= F.lit(span)
+        if exact:
+            final = covers | ((F.col("_n") == k) & (F.col("_kth") <= F.col("_w")))
         else:
-            final = F.col("_n") == k
+            final = covers | (F.col("_n") == k)
         ranked = cut_lineage(ranked.withColumn("_final", final))
         done.append(ranked.filter(F.col("_final")))
-        if covers_all:
-            break
         exact = True
-        # A pending query that already has k candidates is final once the cell
-        # width reaches its k-th distance, so grow straight to the largest such
-        # distance (at least by ``growth``, for queries still short of candidates).
-        kth = ranked.filter(~F.col("_final") & (F.col("_n") == k)).agg(F.max("_kth")).first()[0]
-        pending = cut_lineage(pending.join(ranked.filter(F.col("_final")).select("query_id"), "query_id", "left_anti"))
-        if pending.isEmpty():
+        # A query that already has k candidates is final once its cells are as
+        # wide as its k-th distance, so it moves straight to the first tier that
+        # wide; a query still short of candidates moves up one tier.
+        bound = ranked.filter(~F.col("_final") & (F.col("rank") == 1)).select("query_id", "_n", "_kth")
+        jump = F.ceil(F.log(F.col("_kth") / F.lit(width)) / F.lit(math.log(growth))).cast("int")
+        next_tier = F.when(F.col("_n") == k, F.greatest(F.col("_tier") + 1, jump)).otherwise(F.col("_tier") + 1)
+        pending = cut_lineage(
+            pending.join(ranked.filter(F.col("_final")).select("query_id"), "query_id", "left_anti")
+            .join(bound, "query_id", "left")
+            .select("query_id", "q_vec", *keys, F.least(next_tier, F.lit(top_tier)).alias("_tier"))
+        )
+        tiers = sorted(r[0] for r in pending.select("_tier").distinct().collect())
+        if not tiers:
             break
-        width = max(width * growth, float(kth) if kth is not None else 0.0)
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
