@@ -132,8 +132,25 @@ def _library_encoder(vocabulary_path: str, dtype: str) -> ChunkCache:
     tokenizer = Tokenizer.from_file(vocabulary_path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return ChunkCache(lambda chunks: [np.array(e.ids, dtype).tobytes()
-                                      for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+    opens = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that start with a space, as every chunk but a text's first
+    opens[[i for token, i in tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+
+    def encode(chunks: list[str]) -> list[bytes]:
+        out: list[bytes] = []
+        for at in range(0, len(chunks), 256):
+            some = chunks[at:at + 256]
+            ids = np.array(tokenizer.encode("".join(some), add_special_tokens=False).ids, dtype)
+            starts = np.flatnonzero(opens[ids])
+            if len(starts) == len(some) and all(c[0] == " " for c in some):
+                cuts = [*(starts * ids.itemsize).tolist(), ids.nbytes]
+                joined = ids.tobytes()
+                out += [joined[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
+            else:
+                encoded = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+                out += [np.array(e.ids, dtype).tobytes() for e in encoded]
+        return out
+
+    return ChunkCache(encode)
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary_path: str, end_id: int, width: int = 2,

@@ -20,7 +20,7 @@ def _clean(chunk: str) -> bool:
 class ChunkCache:
     """Encodings of chunks seen so far; emptied when it holds ``size`` of them, so memory stays bounded."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], size: int = 700_000) -> None:
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]], size: int = 1_500_000) -> None:
         self._encode_chunks, self._size = encode_chunks, size
         self._first: dict[str, bytes] = {}
         self._inner: dict[str, bytes] = {}  # by the chunk without the space before it
