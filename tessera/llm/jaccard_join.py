@@ -40,6 +40,7 @@ from tessera.runtime import cut_lineage, ship_package, shuffle_partitions
 CELLS = 1 << 21
 RARE = 32
 MEMBERS_AT_ONCE = 64
+SMALL = 2_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -105,26 +106,32 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(packed), "<u4").astype(np.int64)
 
 
-def frequency_classes(counts: np.ndarray) -> np.ndarray:
-    """0 for cells of rare shingles, then a class for every doubling of the count."""
-    rare = RARE + 2 * counts.sum() / len(counts)
-    return np.where(counts > rare, 1 + np.log2(np.maximum(counts, 1) / rare), 0).astype(np.uint8)
+def frequency_classes(counts: np.ndarray) -> tuple[np.ndarray, int]:
+    """A class for each sixteenth of a doubling of a cell's count, and the highest class that counts as rare."""
+    def of(count):
+        return np.round(16 * np.log2(count + 1)).astype(np.uint16)
 
+    return of(counts), int(of(RARE + 2 * counts.sum() / len(counts)))
 
-def index_entries(found: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes under which a set is indexed; similar sets share at least one."""
+
+def index_entries(found: np.ndarray, classes: np.ndarray, highest_rare: int, percent: int) -> tuple[int, np.ndarray]:
+    """How many shingles of a set are rare, and the hashes under which it is indexed; similar sets share at least one.
+
+    Single shingles have even hashes, combinations odd ones.
+    """
     n = len(found)
     if not n:
-        return found
+        return 0, found
     own = classes[(found % np.uint64(len(classes))).astype(np.int64)]
     ordered = found[np.lexsort((found, own))]
-    rare = int((own == 0).sum())
+    rare = int((own <= highest_rare).sum())
     prefix = n - -(-percent * n // 100) + 1
-    single = ordered[:min(prefix, rare)]
+    one = np.uint64(1)
+    single = ordered[:min(prefix, rare)] & ~one
     if rare >= prefix:
-        return single
+        return rare, single
     extended = ordered[rare:min(n, 2 * prefix + (100 - percent) * n // percent)]
-    return np.concatenate([single, _spread(extended[:-1] * np.uint64(_BASE) + extended[1:])])
+    return rare, np.concatenate([single, _spread(extended[:-1] * np.uint64(_BASE) + extended[1:]) | one])
 
 
 def _compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -174,34 +181,47 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         raise ValueError("percent must lie between 75 and 100")
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    classes = spark.sparkContext.broadcast(frequency_classes(_count_cells(texts.select("text"), words)))  # one byte a cell
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
+        "h", F.xxhash64("text"))
+    classes = spark.sparkContext.broadcast(frequency_classes(_count_cells(texts.select("text"), words)))  # two bytes a cell
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingles(t, words) for t in part.column(1).to_pylist()]
+                indexed = [index_entries(s, *classes.value, percent) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                    part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([index_entries(s, classes.value, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ], names=["id", "n", "digest", "entries"])
-
-    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, digest binary, entries array<long>"))
-    distinct = described.filter("digest is not null and id is not null").groupBy("digest").agg(F.min("id").alias("id"))
-    # Any row with the digest has the same entries; the one with the smallest id stands for all.
-    index = described.join(distinct, ["digest", "id"]).select("id", "n", F.explode("entries").alias("entry"))
-    pivots = index.groupBy("entry").agg(F.min(F.struct("id", "n")).alias("p"), F.max("id").alias("most")).filter("p.id < most")
-    shared = cut_lineage(index.join(pivots, "entry").select(
-        "entry", "id", "n", F.col("p.id").alias("pivot"), F.col("p.n").alias("pivot_n")))
-
-    def may_link(n: str, m: str):
-        return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+                    pa.array([rare for rare, _ in indexed], pa.int64()),
+                    pa.array([entries.view(np.int64) for _, entries in indexed], pa.list_(pa.int64())),
+                ], names=["id", "h", "n", "digest", "rare", "entries"])
+
+    described = cut_lineage(texts.mapInArrow(describe, "id long, h long, n long, digest binary, rare long, entries array<long>"))
+    distinct = cut_lineage(described.filter("digest is not null and id is not null").groupBy("digest").agg(
+        F.min(F.struct("id", "h", "n", "rare")).alias("row")).select("digest", "row.*"))
+    # A set's smallest id stands for all texts with that set.
+    # Each entry's pivot is the member with the fewest rare shingles: of a text and its edited copies, the text.
+    index = described.join(distinct.select("id", "h"), ["id", "h"], "left_semi").select(
+        "id", "rare", F.explode("entries").alias("entry"))
+    pivots = index.groupBy("entry").agg(F.min(F.struct("rare", "id")).alias("p"), F.max(F.struct("rare", "id")).alias("most")).filter(
+        "p < most").select("entry", F.col("p.id").alias("pivot"))
+    sizes = distinct.groupBy("id").agg(F.max("n").alias("n"), F.min("rare").alias("rare"))
+    shared = cut_lineage(index.drop("rare").join(pivots, "entry").join(sizes, "id").join(
+        sizes.select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("rare").alias("pivot_rare")), "pivot"))
+
+    def may_link(n: str, rare: str, m: str, other_rare: str):
+        """Whether sizes allow a link; sets that meet in a combination share no rare shingle, or they meet elsewhere too."""
+        combined = F.col("entry").bitwiseAND(1) == 1
+        most = F.when(combined, F.least(F.col(n) - F.col(rare), F.col(m) - F.col(other_rare))).otherwise(F.least(n, m))
+        return most * 100 >= (F.col(n) + F.col(m) - most) * percent
 
     linked = F.col("shared") * 100 >= F.col("total") * percent
-    candidates = cut_lineage(texts.join(shared.select("id").distinct(), "id").dropDuplicates(["id"]))
-    stars = shared.filter((F.col("id") != F.col("pivot")) & may_link("n", "pivot_n")).select(
+    wanted = cut_lineage(distinct.select("id", "h").join(shared.select("id").distinct(), "id"))
+    chosen = F.broadcast(wanted) if wanted.count() <= SMALL else wanted  # more ids than that are joined by shuffling
+    candidates = cut_lineage(texts.join(chosen, ["id", "h"], "left_semi").drop("h"))
+    stars = shared.filter((F.col("id") != F.col("pivot")) & may_link("n", "rare", "pivot_n", "pivot_rare")).select(
         F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     compared = cut_lineage(_compare(stars, candidates, words))
     nodes = distinct.select(F.lit(0).alias("setting"), "id").distinct()
@@ -214,15 +234,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         parts.select(F.col("id").alias("pivot"), F.col("label").alias("pivot_label")), "pivot").join(
         distance, ["pivot", "id"], "left").withColumn("far", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("far")))
     outside = members.filter((F.col("label") != F.col("pivot_label")) & (F.col("id") != F.col("pivot"))).select(
-        "entry", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("label").alias("x_label"), F.col("far").alias("x_far"))
+        "entry", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("rare").alias("x_rare"), F.col("label").alias("x_label"), F.col("far").alias("x_far"))
     apart = F.abs(F.col("far") - F.col("x_far")) > 1 - percent / 100 + 1e-9
     rest = outside.join(members.filter(F.col("id") != F.col("pivot")), "entry").filter(
         (F.col("label") != F.col("x_label")) & ((F.col("label") == F.col("pivot_label")) | (F.col("x") < F.col("id")))
-        & may_link("n", "x_n") & ~F.coalesce(apart, F.lit(False))).select(
+        & may_link("n", "rare", "x_n", "x_rare") & ~F.coalesce(apart, F.lit(False))).select(
         F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
     more = _compare(cut_lineage(rest), candidates, words).filter(linked).select(F.lit(0).alias("setting"), "a", "b")
     labels = min_label_components(nodes, edges.unionByName(more)).select(F.col("id").alias("of"), F.col("label").alias("component_id"))
-    of_digest = distinct.join(labels, F.col("id") == F.col("of")).select("digest", "component_id")
+    of_digest = distinct.select("digest", "id").join(labels, F.col("id") == F.col("of")).select("digest", "component_id")
     return described.join(of_digest, "digest", "left").select(
         "id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
 
