@@ -52,7 +52,7 @@ class FlowNetwork:
                 done.add(u)
                 if u == sink:
                     break
-                for e in self.out[u]:
+                for e in self.out.get(u, ()):
                     v, room, price = self.edges[e]
                     if room and v not in done and d + price + height[u] - height[v] < distance.get(v, 1 << 62):
                         distance[v], came[v] = d + price + height[u] - height[v], e
