@@ -34,17 +34,13 @@ from pyspark.sql import types as T
 
 from tessera.runtime import cut_lineage, ship_package
 
-DEFAULT_PAIR_BUDGET = 2_000_000_000
 
-
-def _cell_layout(points: DataFrame, width: float, block_dims: int, block: int, budget: int):
+def _cell_layout(points: DataFrame, width: float, block_dims: int, block: int):
     """Points with their cell over the first coordinates and a sub-block salt, plus the cell occupancy.
 
     Cells have width ``width``; a cell holding more than ``block`` points is cut
     into sub-blocks by a hash of the id, so no co-group below grows past about
-    ``block`` x ``block`` distances, however crowded a cell is.  The number of
-    distances the adjacent-cell blocks will compute is counted from the
-    occupancy first, and the job stops above ``budget``.
+    ``block`` x ``block`` distances, however crowded a cell is.
     """
     lo = points.select(F.min(F.size("vec"))).first()[0]
     dims = min(block_dims, int(lo or 0))
@@ -56,12 +52,6 @@ def _cell_layout(points: DataFrame, width: float, block_dims: int, block: int, b
             *keys, "_n", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block))).cast("int").alias("_s")
         )
     )
-    near = occ.select(*keys, "_n", F.explode(_offsets(len(keys))).alias("_o")).select(
-        *[(F.col(k) + F.col("_o")[i]).alias(k) for i, k in enumerate(keys)], F.col("_n").alias("_nq")
-    )
-    cand = near.join(occ, keys).agg(F.sum(F.col("_nq") * F.col("_n"))).first()[0] or 0
-    if cand > 2 * budget:
-        raise ValueError(f"{cand} candidate pairs exceed the budget of {budget}; use a smaller eps")
     own = p.join(occ.select(*keys, "_s"), keys).withColumn(
         "_salt", F.pmod(F.xxhash64("id"), F.col("_s")).cast("int")
     ).drop("_s")
@@ -127,7 +117,7 @@ def _empty(schema: dict) -> pd.DataFrame:
     return pd.DataFrame({c: pd.Series([], dtype=t) for c, t in schema.items()})
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Connected components labelled by their smallest node id, per setting.
 
     ``nodes(setting, id)``, ``edges(setting, a, b)`` undirected.  Returns
@@ -142,9 +132,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     graph = graph.unionByName(graph.select("setting", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     graph = cut_lineage(graph)
     labels = cut_lineage(nodes.select("setting", "id", F.col("id").alias("label")))
-    for _ in range(max_rounds):
-        if graph.isEmpty():
-            break
+    while not graph.isEmpty():
         hook = graph.groupBy("setting", "a").agg(F.min("b").alias("m")).select(
             "setting", F.col("a").alias("node"), F.least(F.col("a"), F.col("m")).alias("parent")
         )
@@ -167,7 +155,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 def dbscan_grid(
     points: DataFrame, grid: list[tuple[float, int]], block_dims: int = 3,
-    budget: int = DEFAULT_PAIR_BUDGET, block: int = 512,
+    block: int = 512,
 ) -> DataFrame:
     """DBSCAN of ``points(id, vec)`` for every (eps, min_samples) in ``grid``.
 
@@ -186,7 +174,7 @@ def dbscan_grid(
     setting_eps = np.array([float(e) for e, _ in grid])
     eps_arr = np.array(eps_values)
     own, occ, keys = _cell_layout(
-        points.select("id", F.col("vec").cast("array<double>").alias("vec")), max(eps_values), block_dims, block, budget
+        points.select("id", F.col("vec").cast("array<double>").alias("vec")), max(eps_values), block_dims, block
     )
 
     # 1. Neighbour counts within each eps, summed over the blocks of each point.

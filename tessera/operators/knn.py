@@ -109,7 +109,6 @@ def knn_grid(
     exclude_self: bool = False,
     block_dims: int = 3,
     start_width: float | None = None,
-    max_rounds: int = 40,
     exact: bool = True,
     carry: list[str] | None = None,
     growth: float = 2.0,
@@ -140,11 +139,10 @@ def knn_grid(
     same_length = shape["hi"] == full_dims
     dims = min(block_dims, full_dims)
 
-    def _spans(df: DataFrame) -> list[float]:
-        row = df.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
-        return [float(row[f"s{i}"] or 0.0) for i in range(dims)]
-
-    span = max(_spans(pts) + _spans(queries))
+    # Once cells are as wide as points and queries together, every query sees every point.
+    both = pts.select(vec).unionByName(queries.select(vec))
+    spans = both.agg(*[(F.max(F.col(vec)[i]) - F.min(F.col(vec)[i])).alias(f"s{i}") for i in range(dims)]).first()
+    span = max(float(s or 0.0) for s in spans)
     if start_width:
         width = float(start_width)
     else:
@@ -155,7 +153,7 @@ def knn_grid(
     pending = cut_lineage(queries.select(F.col(id_col).alias("query_id"), F.col(vec).alias("q_vec"), *keys))
     by_query = Window.partitionBy("query_id")
     done = []
-    for round_no in range(max_rounds):
+    while True:
         covers_all = width >= span
         cell_cols = [f"_c{i}" for i in range(dims)]
         p_cells = pts.select("*", *[c.alias(f"_c{i}") for i, c in enumerate(_cells(F.col(vec), dims, width))])

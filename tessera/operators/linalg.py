@@ -175,6 +175,8 @@ def elastic_net_from_stats(
                 max_step = max(max_step, abs(step))
         if max_step <= tol * max(1.0, np.max(np.abs(w))):
             break
+    else:
+        raise RuntimeError(f"coordinate descent did not converge in {max_sweeps} sweeps")
     mean = stats.mean
     intercept = float(mean[t] - w @ mean[fx])
     return LinearModel([names[i] for i in fx], w, intercept)

@@ -35,9 +35,6 @@ ENGLISH_STOP_WORDS = [
 WORD_RUN = r"[\p{L}\p{N}_]+"
 TERM_RUN = r"[\p{L}\p{N}_]{2,}"
 
-# Largest lexicon turned into an in-memory map; larger ones are joined instead.
-MAX_LEXICON_MAP = 200_000
-
 
 def word_tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Lower-case runs of letters, digits and underscore, stop words removed, order kept."""
@@ -52,18 +49,9 @@ def word_tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
 def lemmatize(docs: DataFrame, id_col: str, tokens: str, lexicon: DataFrame) -> DataFrame:
     """Replace tokens found in the (form, lemma) lexicon and join them with spaces.
 
-    A lexicon of bounded size becomes a map applied inside each row (no
-    shuffle).  A larger one is joined to the exploded tokens instead.
+    A form listed more than once takes its first lemma in alphabetical order.
     """
-    n = lexicon.count()
-    if n <= MAX_LEXICON_MAP:
-        pairs = lexicon.select("form", "lemma").collect()
-        if pairs:
-            mapping = F.create_map(*[x for r in pairs for x in (F.lit(r.form), F.lit(r.lemma))])
-            mapped = F.transform(F.col(tokens), lambda t: F.coalesce(F.try_element_at(mapping, t), t))
-        else:
-            mapped = F.col(tokens)
-        return docs.select(id_col, F.array_join(mapped, " ").alias("lemma_text"))
+    lexicon = lexicon.groupBy("form").agg(F.min("lemma").alias("lemma"))
     exploded = docs.select(id_col, F.posexplode(tokens).alias("pos", "form"))
     joined = exploded.join(lexicon, "form", "left").select(
         id_col, "pos", F.coalesce("lemma", "form").alias("w")

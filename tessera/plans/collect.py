@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import remove_chars, to_double, to_int, to_long, trim_ws
 from tessera.runtime import new_run_dir
 from tessera.sources.html_cards import extract_cards
-from tessera.sources.readers import read_table
+from tessera.sources.readers import read_table, write_csv
 from tessera.sources.store import write_table
 
 # Catalog connection kinds that mark a movie as part of a series.
@@ -112,14 +112,7 @@ def collect_movies(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
         ).alias("details"),
     )
     table = write_table(table, f"{out_dir}/movies")
-    (
-        table.select(*CARD_COLUMNS, F.to_json("details").alias("details"))
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("escape", '"')
-        .csv(f"{out_dir}/movies_csv")
-    )
+    write_csv(table.select(*CARD_COLUMNS, F.to_json("details").alias("details")), f"{out_dir}/movies_csv")
     return table
 
 

@@ -715,7 +715,7 @@ def condition_svc(
         return indexer.transform(df.withColumn("features", array_to_vector(feats)))
 
     model = OneVsRest(
-        classifier=LinearSVC(regParam=1.0 / (c * max(n_train, 1)), maxIter=100)
+        classifier=LinearSVC(regParam=1.0 / (c * max(n_train, 1)), maxIter=100, standardization=False)
     ).fit(prep(train))
     pred = model.transform(prep(test))
     acc = pred.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]

@@ -171,7 +171,7 @@ def director_counts(clean: DataFrame) -> DataFrame:
 
 def top_directors(clean: DataFrame, min_count: int = 5, n: int = 20) -> DataFrame:
     stats = clean.groupBy("director").agg(
-        F.count(F.lit(1)).alias("movies"), F.avg("movie_rating").alias("mean_rating")
+        F.count(F.lit(1)).alias("movies"), F.avg(F.col("movie_rating").cast("decimal(10,4)")).cast("double").alias("mean_rating")
     ).filter(F.col("movies") >= min_count)
     top = stats.orderBy(F.desc("mean_rating"), "director").limit(n)
     return _ranked(top, "director", "mean_rating").select("rank", "director", "movies", "mean_rating")

@@ -57,8 +57,10 @@ class VersionedTable:
                 .json(f"{self.path}/_commits/*")
                 .collect()
             )
-        except AnalysisException:
-            return []
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return []  # nothing has been committed yet
         return sorted((r.version, list(r.batches or [])) for r in rows)
 
     def current_version(self) -> int:

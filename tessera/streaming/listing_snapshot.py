@@ -30,7 +30,8 @@ def stream_snapshot(
     table = VersionedTable(spark, table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, f"micro-batch-{batch_id}", latest_scrape)
+        # Batch numbers start anew with every checkpoint, so the name holds both.
+        table.merge(batch, f"{checkpoint_path}#{batch_id}", latest_scrape)
 
     query = (
         read_table_stream(spark, base_dir, "listings", max_files_per_trigger)
