@@ -40,19 +40,19 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].path.rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
-#: Written and read alike: quotes doubled, line breaks and outer white space kept, null written as \\N and so apart from
+#: Written and read alike: quotes doubled, line breaks and outer white space kept, null written as \N and so apart from
 #: empty text.
 CSV_OPTIONS = {
     "header": "true", "encoding": "UTF-8", "escape": '"', "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
 }
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV files that ``read_csv`` turns back into the same rows."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read CSV files with a declared schema; columns are matched by position."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
