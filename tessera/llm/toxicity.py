@@ -83,6 +83,10 @@ class ToxicityModel:
         self._lengths[word] = found[0], -found[1]
         return self._lengths[word]
 
+    def forget(self) -> None:
+        """Drop remembered lengths: Python workers outlive their tasks, and so would these."""
+        self._lengths.clear()
+
     def windows(self, text: str | None) -> tuple[int, np.ndarray]:
         """How many words there are, and the lengths of whole words (kind 0) and their beginnings (kind 1)."""
         words = WORD.findall((text or "").lower())
@@ -212,6 +216,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([shared.value.score(t) for t in texts], dtype="float64")
+        shared.value.forget()
 
     return docs.withColumn(score_col, scores.asNondeterministic()(F.col(text_col)))  # so that filters don't run it again
 

@@ -68,8 +68,8 @@ class TrieEncoder:
         self._split = lru_cache(maxsize=None)(self._last_merge)  # at most one entry a token, as for the edges
         self._right_edge = lru_cache(maxsize=None)(lambda token: self._edge(token, True))
         self._left_edge = lru_cache(maxsize=None)(lambda token: self._edge(token, False))
-        self._stays = lru_cache(maxsize=1_000_000)(self._check_pair)
-        self._chunks = ChunkCache(self._encode_chunks)
+        self._stays = lru_cache(maxsize=300_000)(self._check_pair)
+        self._chunks = ChunkCache(self._encode_chunks, size=600_000)
 
     def _edge(self, token: bytes, right: bool) -> list[tuple[int, bytes]]:
         """Pieces at a token's right or left end while it forms, each with the rank of the merge that absorbs it."""
