@@ -88,8 +88,9 @@ def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Only the part that is pasted travels, with the follower's summary.
     pasted = with_summary(rows.join(
         pairs.select(F.col("id").alias("to_id"), F.col("h").alias("to_h"), "quarter", "next_id", "next_h"),
-        F.col("id").eqNullSafe(F.col("next_id")) & (F.col("h") == F.col("next_h"))).dropDuplicates(["to_id", "to_h"]),
-        "text", "after").select("to_id", "to_h", F.expr("left(text, quarter)").alias("head"), "after")
+        F.col("id").eqNullSafe(F.col("next_id")) & (F.col("h") == F.col("next_h"))),
+        "text", "after").select("to_id", "to_h", F.expr("left(text, quarter)").alias("head"), "after").dropDuplicates(
+        ["to_id", "to_h"])
     whole = rows.join(pasted, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("h") == F.col("to_h")))
     edited = F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 4) as int))"), F.col("head"))
     both = with_summary(with_summary(whole.withColumn("edited", edited), "text", "own"), "edited", "changed")
