@@ -134,18 +134,20 @@ def index_entries(found: np.ndarray, classes: np.ndarray, highest_rare: int, per
     return rare, np.concatenate([single, _spread(extended[:-1] * np.uint64(_BASE) + extended[1:]) | one])
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """``a, b, shared, total``: sizes of intersection and union for all ``pairs`` of ids in ``texts``.
+def _compare(pairs: DataFrame, keys: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``a, b, shared, total``: sizes of intersection and union for all ``pairs`` of ids.
 
-    A partner's text travels once; ``a``'s goes to each group of partners.
+    ``keys`` says which row of ``texts`` an id stands for.  A partner's text
+    travels once; ``a``'s goes to each group of partners.
     """
     n = shuffle_partitions(pairs.sparkSession)
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_AT_ONCE).alias("groups"))
     dealt = pairs.join(sizes, "a").withColumn("part", F.pmod(F.xxhash64("b"), F.col("groups")))
     heads = sizes.select(F.col("a").alias("id"), "a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"),
                          F.lit(0).alias("role"))
-    wanted = heads.unionByName(dealt.select(F.col("b").alias("id"), "a", "part", F.lit(1).alias("role")))
-    rows = wanted.join(texts, "id").select("a", "part", "role", "id", "text")
+    wanted = cut_lineage(heads.unionByName(dealt.select(F.col("b").alias("id"), "a", "part", F.lit(1).alias("role"))).join(keys, "id"))
+    chosen = F.broadcast(wanted) if wanted.count() <= SMALL else wanted  # more rows than that are joined by shuffling
+    rows = texts.join(chosen, ["id", "h"]).select("a", "part", "role", "id", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         head = np.zeros(0, np.uint64)
@@ -203,27 +205,30 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         F.min(F.struct("id", "h", "n", "rare")).alias("row")).select("digest", "row.*"))
     # A set's smallest id stands for all texts with that set.
     # Each entry's pivot is the member with the fewest rare shingles: of a text and its edited copies, the text.
+    # ``tail`` counts a set's shingles from the entry on, ``head`` the frequent ones before a combination.
     index = described.join(distinct.select("id", "h"), ["id", "h"], "left_semi").select(
-        "id", "rare", F.explode("entries").alias("entry"))
-    pivots = index.groupBy("entry").agg(F.min(F.struct("rare", "id")).alias("p"), F.max(F.struct("rare", "id")).alias("most")).filter(
-        "p < most").select("entry", F.col("p.id").alias("pivot"))
-    sizes = distinct.groupBy("id").agg(F.max("n").alias("n"), F.min("rare").alias("rare"))
-    shared = cut_lineage(index.drop("rare").join(pivots, "entry").join(sizes, "id").join(
-        sizes.select(F.col("id").alias("pivot"), F.col("n").alias("pivot_n"), F.col("rare").alias("pivot_rare")), "pivot"))
-
-    def may_link(n: str, rare: str, m: str, other_rare: str):
-        """Whether sizes allow a link; sets that meet in a combination share no rare shingle, or they meet elsewhere too."""
-        combined = F.col("entry").bitwiseAND(1) == 1
-        most = F.when(combined, F.least(F.col(n) - F.col(rare), F.col(m) - F.col(other_rare))).otherwise(F.least(n, m))
-        return most * 100 >= (F.col(n) + F.col(m) - most) * percent
+        "id", "n", "rare", F.posexplode("entries").alias("at", "entry")).select(
+        "entry", "id", "n", "rare", F.when(F.col("entry").bitwiseAND(1) == 1, F.col("at") - F.col("rare")).otherwise(0).alias("head"),
+        (F.col("n") - F.col("at")).alias("tail"))
+    pivots = index.groupBy("entry").agg(
+        F.min(F.struct("rare", "id", "n", "head", "tail")).alias("p"), F.count(F.lit(1)).alias("members")).filter("members > 1").select(
+        "entry", F.col("p.id").alias("pivot"), *[F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("n", "head", "tail")])
+    shared = cut_lineage(index.drop("rare").join(pivots, "entry"))
+
+    def may_link(other: str):
+        """Whether sizes and positions allow a link.
+
+        Similar sets meet in the first single shingle that they share, or else in
+        a combination and no rare shingle; what they share lies in both heads or both tails.
+        """
+        most = F.least("head", f"{other}_head") + F.least("tail", f"{other}_tail")
+        return most * 100 >= (F.col("n") + F.col(f"{other}_n") - most) * percent
 
     linked = F.col("shared") * 100 >= F.col("total") * percent
-    wanted = cut_lineage(distinct.select("id", "h").join(shared.select("id").distinct(), "id"))
-    chosen = F.broadcast(wanted) if wanted.count() <= SMALL else wanted  # more ids than that are joined by shuffling
-    candidates = cut_lineage(texts.join(chosen, ["id", "h"], "left_semi").drop("h"))
-    stars = shared.filter((F.col("id") != F.col("pivot")) & may_link("n", "rare", "pivot_n", "pivot_rare")).select(
-        F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    compared = cut_lineage(_compare(stars, candidates, words))
+    keys = distinct.select("id", "h")
+    stars = cut_lineage(shared.filter((F.col("id") != F.col("pivot")) & may_link("pivot")).select(
+        F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
+    compared = cut_lineage(_compare(stars, keys, texts, words))
     nodes = distinct.select(F.lit(0).alias("setting"), "id").distinct()
     edges = compared.filter(linked).select(F.lit(0).alias("setting"), "a", "b")
     parts = min_label_components(shared.select(F.lit(0).alias("setting"), "id").distinct(), edges).select("id", "label")
@@ -234,13 +239,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         parts.select(F.col("id").alias("pivot"), F.col("label").alias("pivot_label")), "pivot").join(
         distance, ["pivot", "id"], "left").withColumn("far", F.when(F.col("id") == F.col("pivot"), 0.0).otherwise(F.col("far")))
     outside = members.filter((F.col("label") != F.col("pivot_label")) & (F.col("id") != F.col("pivot"))).select(
-        "entry", F.col("id").alias("x"), F.col("n").alias("x_n"), F.col("rare").alias("x_rare"), F.col("label").alias("x_label"), F.col("far").alias("x_far"))
+        "entry", F.col("id").alias("x"), F.col("label").alias("x_label"), F.col("far").alias("x_far"),
+        *[F.col(c).alias(f"x_{c}") for c in ("n", "head", "tail")])
     apart = F.abs(F.col("far") - F.col("x_far")) > 1 - percent / 100 + 1e-9
     rest = outside.join(members.filter(F.col("id") != F.col("pivot")), "entry").filter(
         (F.col("label") != F.col("x_label")) & ((F.col("label") == F.col("pivot_label")) | (F.col("x") < F.col("id")))
-        & may_link("n", "rare", "x_n", "x_rare") & ~F.coalesce(apart, F.lit(False))).select(
+        & may_link("x") & ~F.coalesce(apart, F.lit(False))).select(
         F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
-    more = _compare(cut_lineage(rest), candidates, words).filter(linked).select(F.lit(0).alias("setting"), "a", "b")
+    more = _compare(cut_lineage(rest), keys, texts, words).filter(linked).select(F.lit(0).alias("setting"), "a", "b")
     labels = min_label_components(nodes, edges.unionByName(more)).select(F.col("id").alias("of"), F.col("label").alias("component_id"))
     of_digest = distinct.select("digest", "id").join(labels, F.col("id") == F.col("of")).select("digest", "component_id")
     return described.join(of_digest, "digest", "left").select(
