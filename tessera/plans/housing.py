@@ -102,7 +102,7 @@ def latest_scrape(rows: DataFrame) -> DataFrame:
 
 def upsert_snapshot(spark: SparkSession, batch: DataFrame, table_path: str, batch_id: str) -> DataFrame:
     """Merge a batch of scraped rows into the snapshot table at ``table_path``."""
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, latest_scrape)
     table.merge(batch, batch_id, latest_scrape)
     return table.read()
 

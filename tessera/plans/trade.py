@@ -135,7 +135,7 @@ def merge_editions(spark: SparkSession, monthly: DataFrame, table_path: str) ->
     because the latest edition always wins, the order of batches does not
     change the result.
     """
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, latest_edition)
     editions = sorted(r[0] for r in monthly.select("edition").distinct().collect())
     for e in editions:
         table.merge(monthly.filter(F.col("edition") == e), f"edition-{e}", latest_edition)

@@ -1,30 +1,32 @@
 """Writing result tables, and a versioned Parquet table that supports upserts.
 
-``VersionedTable`` keeps each state of a table as a full Parquet folder
-``v00000001``, ``v00000002``... and a commit record per version under
-``_commits``.  A version counts only once its commit record exists, so a job
-stopped half-way through a merge leaves the table at its previous version, and
-the next run simply writes that version folder again.  Each commit lists the
-batch ids applied so far, which makes re-applying a batch a no-op.
-
-Nothing is ever deleted: old versions stay readable until an operator of the
-storage decides to expire them.
+``VersionedTable`` keeps its rows in a few Parquet folders ("parts").  A merge
+writes only its batch as a new part, and folds older parts into it as long as
+they are not much larger.  So the parts stay few, and a row is rewritten about
+as often as the table doubles, not once per batch.  Reading collapses the rows
+of all parts.
+
+A commit record per version names its batch and the parts that are current.  A
+version counts only once that record exists, so a job stopped half-way through
+a merge leaves the table at its previous version.  A batch named in any record
+is not applied again.
+
+Nothing is ever deleted or overwritten: old versions stay readable until an
+operator of the storage decides to expire them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
-_COMMIT_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("batches", T.ArrayType(T.StringType())),
-    ]
-)
+_COMMIT_SCHEMA = "version long, batch string, parts array<struct<folder: string, rows: long>>"
+# An older part is folded into a new one that has at least this share of its rows.
+FOLD_SHARE = 0.5
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -37,80 +39,72 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 class VersionedTable:
-    """A Parquet table updated by merging batches into a new committed version."""
+    """A Parquet table updated by merging batches into a new committed version.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``resolve`` collapses rows of the same key.  It must give the same result
+    whether applied to all rows at once or part by part.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, resolve: Callable[[DataFrame], DataFrame] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._known: list[tuple[int, list[str]]] | None = None
-
-    def _commits(self) -> list[tuple[int, list[str]]]:
-        """Commit records, read once per object and then kept up to date by ``merge``."""
-        if self._known is None:
-            self._known = self._read_commits()
-        return self._known
+        self._resolve = resolve
 
-    def _read_commits(self) -> list[tuple[int, list[str]]]:
+    def _commits(self) -> DataFrame:
         try:
-            rows = (
-                self.spark.read.schema(_COMMIT_SCHEMA)
-                .json(f"{self.path}/_commits/*")
-                .collect()
-            )
+            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.path}/_commits/*")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return []  # nothing has been committed yet
-        return sorted((r.version, list(r.batches or [])) for r in rows)
+            return self.spark.createDataFrame([], _COMMIT_SCHEMA)  # nothing has been committed yet
 
-    def current_version(self) -> int:
-        commits = self._commits()
-        return commits[-1][0] if commits else 0
+    def _current(self) -> tuple[int, list[tuple[str, int]]]:
+        """The latest version and its parts, oldest first."""
+        last = self._commits().orderBy(F.desc("version")).first()
+        return (last.version, [(p.folder, p.rows) for p in last.parts]) if last else (0, [])
 
-    def applied_batches(self) -> set[str]:
-        commits = self._commits()
-        return set(commits[-1][1]) if commits else set()
+    def current_version(self) -> int:
+        return self._current()[0]
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v{version:08d}"
+    def _read_parts(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{self.path}/{f}" for f in folders])
 
     def read(self) -> DataFrame | None:
-        version = self.current_version()
-        if version == 0:
+        _, parts = self._current()
+        if not parts:
             return None
-        return self.spark.read.parquet(self._version_path(version))
-
-    def merge(
-        self,
-        batch: DataFrame,
-        batch_id: str,
-        resolve: Callable[[DataFrame], DataFrame],
-        partition_by: list[str] | None = None,
-    ) -> bool:
+        rows = self._read_parts([folder for folder, _ in parts])
+        if len(parts) == 1:
+            return rows
+        if self._resolve is None:
+            raise ValueError("the table has several parts; name the function that collapses their rows")
+        return self._resolve(rows)
+
+    def _write_part(self, rows: DataFrame, version: int) -> tuple[str, int]:
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return folder, self._read_parts([folder]).count()
+
+    def merge(self, batch: DataFrame, batch_id: str, resolve: Callable[[DataFrame], DataFrame]) -> bool:
         """Merge ``batch`` into the table; ``resolve`` collapses old and new rows.
 
         Returns False, and writes nothing, when ``batch_id`` was applied before.
         """
-        commits = self._commits()
-        version = commits[-1][0] if commits else 0
-        applied = commits[-1][1] if commits else []
-        if batch_id in applied:
+        self._resolve = resolve
+        if not self._commits().filter(F.col("batch") == batch_id).isEmpty():
             return False
-        current = self.read() if version else None
-        combined = batch if current is None else current.unionByName(batch)
-        merged = resolve(combined)
-        target = self._version_path(version + 1)
-        writer = merged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        record = self.spark.createDataFrame(
-            [(version + 1, applied + [batch_id])], _COMMIT_SCHEMA
-        )
-        record.coalesce(1).write.mode("overwrite").json(
-            f"{self.path}/_commits/c{version + 1:08d}"
-        )
-        self._known = commits + [(version + 1, applied + [batch_id])]
+        version, parts = self._current()
+        version += 1
+        new = self._write_part(resolve(batch), version)
+        folded, rows = [new[0]], new[1]
+        while parts and rows >= FOLD_SHARE * parts[-1][1]:
+            folder, count = parts.pop()
+            folded.append(folder)
+            rows += count
+        if len(folded) > 1:
+            new = self._write_part(resolve(self._read_parts(folded)), version)
+        record = self.spark.createDataFrame([(version, batch_id, [*parts, new])], _COMMIT_SCHEMA)
+        record.coalesce(1).write.json(f"{self.path}/_commits/c{version:08d}-{uuid.uuid4().hex[:12]}")
         return True
 
 

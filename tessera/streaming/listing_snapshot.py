@@ -27,7 +27,7 @@ def stream_snapshot(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Process every listing file available now into the snapshot at ``table_path``."""
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, latest_scrape)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start anew with every checkpoint, so the name holds both.

@@ -1,5 +1,7 @@
 """Cases at the edge of the operators' input: far queries, tied means, stored batches, CSV text."""
 
+from pyspark.sql import functions as F
+
 from tessera.operators.knn import knn_grid
 from tessera.plans.movies import top_directors
 from tessera.sources.readers import read_csv, write_csv
@@ -38,3 +40,20 @@ def test_a_new_table_is_empty_and_a_reopened_one_is_not(spark, tmp_path):
     table.merge(spark.createDataFrame([(1, "a")], "id long, v string"), "first", lambda df: df)
     again = VersionedTable(spark, str(tmp_path / "t"))
     assert again.current_version() == 1 and again.read().count() == 1
+
+
+def test_small_batches_leave_large_parts_alone(spark, tmp_path):
+    def newest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    path = str(tmp_path / "parts")
+    table = VersionedTable(spark, path, newest)
+    table.merge(spark.range(100).select("id", F.lit(0).alias("v")), "all", newest)
+    large = table._current()[1][0]
+    for n in range(1, 5):
+        assert table.merge(spark.createDataFrame([(n, n), (200, n)], "id long, v int"), f"b{n}", newest)
+    version, parts = VersionedTable(spark, path)._current()
+    assert version == 5 and parts[0] == large and len(parts) == 2
+    assert not VersionedTable(spark, path, newest).merge(spark.createDataFrame([(1, 9)], "id long, v int"), "b2", newest)
+    got = {r.id: r.v for r in VersionedTable(spark, path, newest).read().collect()}
+    assert got == {i: i if 1 <= i <= 4 else 0 for i in range(100)} | {200: 4}
