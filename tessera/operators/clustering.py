@@ -17,9 +17,9 @@ are never written out; each pass returns one small summary per block:
 3. for non-core points, the smallest cluster among their core neighbours;
    points with none are noise (-1).
 
-The silhouette needs every pairwise distance.  Query points are taken in
-chunks of bounded size and broadcast; every partition of all points adds up
-distances per (query, cluster), so only chunk x clusters partial sums move.
+The silhouette needs every pairwise distance.  Queries and points are cut into
+blocks by a hash of the id, and each pair of blocks is one bounded group that
+returns a distance sum per (query, cluster); no vector passes through the driver.
 """
 
 from __future__ import annotations
@@ -305,7 +305,7 @@ def silhouette_grid(
     labels: DataFrame,
     settings: list[int],
     query_ids: DataFrame | None = None,
-    chunk: int = 4096,
+    chunk: int = 2048,
 ) -> DataFrame:
     """Per-setting mean silhouette over the query points (default: all points).
 
@@ -313,6 +313,7 @@ def silhouette_grid(
     n, clusters, scored, silhouette) where scored counts the query points.
     Noise (-1) counts as one more cluster; a point alone in its cluster scores
     0; the result is null with fewer than two clusters or as many as points.
+    Blocks hold about ``chunk`` rows.
     """
     spark = points.sparkSession
     ship_package(spark)
@@ -332,8 +333,8 @@ def silhouette_grid(
     ).collect()
     meta = {r.setting: (r.n, r.clusters) for r in counts}
     queries = table if query_ids is None else table.join(query_ids, "id", "left_semi")
-    queries = cut_lineage(queries.orderBy("id"))
-    q_total = queries.count()
+    q_blocks = max(1, -(-queries.count() // chunk))
+    p_blocks = max(1, -(-table.count() // chunk))
     n_settings = len(settings)
     schema = T.StructType(
         [
@@ -344,47 +345,37 @@ def silhouette_grid(
             T.StructField("cnt", T.LongType()),
         ]
     )
-    partial_frames = []
-    for start in range(0, q_total, chunk):
-        block = queries.offset(start).limit(chunk).collect()
-        q_ids = np.array([r.id for r in block], dtype=np.int64)
-        q_vec = np.array([r.vec for r in block], dtype=np.float64)
-
-        def sums(batches, q_ids=q_ids, q_vec=q_vec):
-            for pdf in batches:
-                if len(pdf) == 0:
-                    continue
-                x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
-                labs = np.stack(pdf["labs"].to_numpy()).astype(np.int64)
-                d2 = (q_vec**2).sum(1)[:, None] + (x**2).sum(1)[None, :] - 2.0 * q_vec @ x.T
-                dist = np.sqrt(np.clip(d2, 0.0, None))
-                same = q_ids[:, None] == pdf["id"].to_numpy()[None, :]
-                dist[same] = 0.0
-                rows = []
-                for si in range(n_settings):
-                    lab = labs[:, si]
-                    uniq, inv = np.unique(lab, return_inverse=True)
-                    acc = np.zeros((len(q_ids), len(uniq)))
-                    np.add.at(acc.T, inv, dist.T)
-                    cnt = np.bincount(inv, minlength=len(uniq))
-                    qi, li = np.nonzero(np.ones_like(acc, dtype=bool))
-                    rows.append(
-                        pd.DataFrame(
-                            {
-                                "qid": q_ids[qi],
-                                "s": si,
-                                "label": uniq[li],
-                                "dsum": acc[qi, li],
-                                "cnt": cnt[li],
-                            }
-                        )
-                    )
-                yield pd.concat(rows, ignore_index=True)
-
-        partial_frames.append(table.mapInPandas(sums, schema))
-    partial = partial_frames[0]
-    for p in partial_frames[1:]:
-        partial = partial.unionByName(p)
+
+    def sums(qdf, pdf):
+        if len(qdf) == 0 or len(pdf) == 0:
+            return _empty({"qid": "int64", "s": "int32", "label": "int64", "dsum": "float64", "cnt": "int64"})
+        q_ids = qdf["id"].to_numpy(np.int64)
+        q_vec = np.stack(qdf["vec"].to_numpy()).astype(np.float64)
+        x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
+        labs = np.stack(pdf["labs"].to_numpy()).astype(np.int64)
+        d2 = (q_vec**2).sum(1)[:, None] + (x**2).sum(1)[None, :] - 2.0 * q_vec @ x.T
+        dist = np.sqrt(np.clip(d2, 0.0, None))
+        dist[q_ids[:, None] == pdf["id"].to_numpy(np.int64)[None, :]] = 0.0
+        out = []
+        for si in range(n_settings):
+            order = np.argsort(labs[:, si], kind="stable")
+            uniq, starts, cnt = np.unique(labs[order, si], return_index=True, return_counts=True)
+            acc = np.add.reduceat(dist[:, order], starts, axis=1)
+            out.append(pd.DataFrame({
+                "qid": np.repeat(q_ids, len(uniq)), "s": np.int32(si), "label": np.tile(uniq, len(q_ids)),
+                "dsum": acc.ravel(), "cnt": np.tile(cnt, len(q_ids)),
+            }))
+        return pd.concat(out, ignore_index=True)
+
+    def block(n: int):
+        return F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
+
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    q_side = queries.select("id", "vec", block(q_blocks).alias("q"), every(p_blocks).alias("p"))
+    p_side = table.select("id", "vec", "labs", block(p_blocks).alias("p"), every(q_blocks).alias("q"))
+    partial = q_side.groupBy("q", "p").cogroup(p_side.groupBy("q", "p")).applyInPandas(sums, schema)
     per_q_label = partial.groupBy("qid", "s", "label").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))
     own = queries.select(
         F.col("id").alias("qid"),
