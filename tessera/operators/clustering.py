@@ -349,8 +349,8 @@ def silhouette_grid(
     def sums(qdf, pdf):
         if len(qdf) == 0 or len(pdf) == 0:
             return _empty({"qid": "int64", "s": "int32", "label": "int64", "dsum": "float64", "cnt": "int64"})
-        q_ids = qdf["id"].to_numpy(np.int64)
-        q_vec = np.stack(qdf["vec"].to_numpy()).astype(np.float64)
+        q_ids = qdf["qid"].to_numpy(np.int64)
+        q_vec = np.stack(qdf["qvec"].to_numpy()).astype(np.float64)
         x = np.stack(pdf["vec"].to_numpy()).astype(np.float64)
         labs = np.stack(pdf["labs"].to_numpy()).astype(np.int64)
         d2 = (q_vec**2).sum(1)[:, None] + (x**2).sum(1)[None, :] - 2.0 * q_vec @ x.T
@@ -373,7 +373,7 @@ def silhouette_grid(
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    q_side = queries.select("id", "vec", block(q_blocks).alias("q"), every(p_blocks).alias("p"))
+    q_side = queries.select(F.col("id").alias("qid"), F.col("vec").alias("qvec"), block(q_blocks).alias("q"), every(p_blocks).alias("p"))
     p_side = table.select("id", "vec", "labs", block(p_blocks).alias("p"), every(q_blocks).alias("q"))
     partial = q_side.groupBy("q", "p").cogroup(p_side.groupBy("q", "p")).applyInPandas(sums, schema)
     per_q_label = partial.groupBy("qid", "s", "label").agg(F.sum("dsum").alias("dsum"), F.sum("cnt").alias("cnt"))

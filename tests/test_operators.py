@@ -213,6 +213,8 @@ def test_silhouette_matches_brute_force(spark):
     got = silhouette_grid(pts, lab, [0], chunk=17).first()
     assert got.n == len(x) and got.clusters == 3
     assert math.isclose(got.silhouette, _brute_silhouette(x, labels), rel_tol=1e-9)
+    sampled = silhouette_grid(pts, lab, [0], query_ids=pts.filter("id < 56").select("id"), chunk=17).first()
+    assert sampled.scored == 56 and math.isclose(sampled.silhouette, got.silhouette, rel_tol=1e-9)
 
 
 def _cd_reference(x, y, alpha, l1):
