@@ -110,12 +110,14 @@ def with_perplexity(docs: DataFrame, table: np.ndarray, text_col: str = "text",
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(table)  # fixed size: 4 bytes a cell
 
+    def of(text: str | None) -> float | None:
+        cells = ngrams(text or "")
+        return float(np.exp(-shared.value[cells].mean(dtype=np.float64))) if len(cells) else None
+
     @F.pandas_udf("double")
     def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            cells = [ngrams(t or "") for t in texts]
-            yield pd.Series([float(np.exp(-shared.value[c].mean(dtype=np.float64))) if len(c) else None for c in cells],
-                            dtype="float64")
+            yield pd.Series([of(t) for t in texts], dtype="float64")
 
     return docs.withColumn(name, perplexity.asNondeterministic()(F.col(text_col)))  # so that filters don't run it again
 

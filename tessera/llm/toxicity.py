@@ -2,7 +2,8 @@
 
 Two zstandard dictionaries are trained, one on what toxic texts repeat and one
 on ordinary vocabulary.  A text is cut into windows: every word, and the beginning of
-every word, which catches stems whose endings vary.  Each window is with both dictionaries.  It is a hit when the toxic dictionary alone makes it
+every word, which catches stems whose endings vary.  Each window is compressed
+with both dictionaries.  It is a hit when the toxic dictionary alone makes it
 short, by two calibrated thresholds; a logistic curve over the number and share
 of hits is the score.
 
