@@ -141,6 +141,11 @@ class TrieEncoder:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         return self._chunks.encode(texts)
 
+    def forget(self) -> None:
+        """Drop remembered chunks and pairs: Python workers outlive their tasks, and so would these."""
+        self._chunks.clear()
+        self._stays.cache_clear()
+
     def decode(self, ids: bytes) -> str:
         pieces = self.pieces
         return b"".join([pieces[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
@@ -171,6 +176,7 @@ def encode_decode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(ids, pa.binary()), pa.array([trie.decode(i) for i in ids], pa.string())],
                     names=[id_col, "token_ids", "decoded"])
+        trie.forget()
 
     return docs.select(id_col, F.col(text_col).cast("string").alias("_text")).mapInArrow(
         encode, f"`{id_col}` {id_type}, token_ids binary, decoded string")

@@ -25,10 +25,13 @@ class ChunkCache:
         self._first: dict[str, bytes] = {}
         self._inner: dict[str, bytes] = {}  # by the chunk without the space before it
 
+    def clear(self) -> None:
+        self._inner.clear()
+        self._first.clear()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self._inner) + len(self._first) > self._size:
-            self._inner.clear()
-            self._first.clear()
+            self.clear()
         out: list[bytes] = []
         open_texts: list[tuple[int, list[str]]] = []
         new_first: set[str] = set()
