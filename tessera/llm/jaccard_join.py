@@ -40,6 +40,7 @@ from tessera.runtime import cut_lineage, ship_package, shuffle_partitions
 CELLS = 1 << 21
 RARE = 32
 MEMBERS_AT_ONCE = 64
+TABLES_AT_ONCE = 16
 SMALL = 2_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -93,9 +94,18 @@ def _count_cells(texts: DataFrame, words: int) -> np.ndarray:
                 total += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         yield pa.RecordBatch.from_pydict({"cells": [_pack(total)]})
 
-    tables = texts.mapInArrow(count, "cells binary").rdd.map(lambda r: bytes(r[0]))
-    depth = 2 + int(np.log(max(1, tables.getNumPartitions())) / np.log(16))
-    return _unpack(tables.treeReduce(lambda a, b: _pack(_unpack(a) + _unpack(b)), depth))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += _unpack(packed.as_py())
+        yield pa.RecordBatch.from_pydict({"cells": [_pack(total)]})
+
+    tables, parts = texts.mapInArrow(count, "cells binary"), max(2, shuffle_partitions(texts.sparkSession))
+    while parts > 1:
+        parts = -(-parts // TABLES_AT_ONCE)
+        tables = tables.repartition(parts).mapInArrow(add, "cells binary")
+    return sum((_unpack(r["cells"]) for r in tables.collect()), np.zeros(CELLS, np.int64))  # one row
 
 
 def _pack(table: np.ndarray) -> bytes:
