@@ -34,8 +34,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_workers import prepare_text_workers
 from tessera.operators.clustering import min_label_components
-from tessera.runtime import cut_lineage, ship_package, shuffle_partitions
+from tessera.runtime import cut_lineage, shuffle_partitions
 
 CELLS = 1 << 21
 RARE = 32
@@ -192,7 +193,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_text_workers(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).withColumn(
         "h", F.xxhash64("text"))
     classes = spark.sparkContext.broadcast(frequency_classes(_count_cells(texts.select("text"), words)))  # two bytes a cell

@@ -23,7 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage, ship_package
+from tessera.llm.text_workers import prepare_text_workers
+from tessera.runtime import cut_lineage
 
 ORDER, CLASSES = 4, 48
 SPACE, CAPITAL, DIGIT, REPEAT, OTHER_LETTER, SYMBOL = 0, 35, 36, 37, 38, 39
@@ -88,7 +89,7 @@ def log_probabilities(counts: np.ndarray) -> np.ndarray:
 
 def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
     """Log-probability table from all of ``trusted``; null and empty texts add nothing."""
-    ship_package(trusted.sparkSession)
+    prepare_text_workers(trusted.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES ** ORDER, np.int64)
@@ -107,7 +108,7 @@ def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
 
 def with_perplexity(docs: DataFrame, table: np.ndarray, text_col: str = "text", name: str = "perplexity") -> DataFrame:
     """``docs`` with each text's perplexity a character; null where a text has no words."""
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(table)  # fixed size: 4 bytes a cell
 
     def of(text: str | None) -> float | None:

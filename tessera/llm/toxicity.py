@@ -30,7 +30,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.runtime import ship_package
+from tessera.llm.text_workers import prepare_text_workers
 
 WORD = re.compile(r"[^\W\d_]+")
 WINDOW_CACHE = 1_000_000
@@ -210,7 +210,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null and empty texts are scored as texts without words.  Extra columns pass
     through; a column already named ``score_col`` is replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # two dictionaries of a few KB
 
     @F.pandas_udf("double")

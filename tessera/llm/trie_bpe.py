@@ -25,8 +25,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.text_workers import prepare_text_workers
 from tessera.llm.word_chunks import ChunkCache
-from tessera.runtime import ship_package
 
 #: How byte-level tokenizers cut a text into words before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -164,7 +164,7 @@ def encode_decode(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id",
     rows are encoded each; other columns are not returned.  ``vocabulary_path``
     must be readable on every executor.
     """
-    ship_package(docs.sparkSession)
+    prepare_text_workers(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
