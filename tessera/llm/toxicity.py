@@ -93,7 +93,7 @@ class ToxicityModel:
         words = WORD.findall((text or "").lower())
         found = [(0, *self.lengths(w)) for w in words]
         found += [(1, *self.lengths(w[:BEGINNING])) for w in words if len(w) > BEGINNING]
-        return len(words), np.array(found, dtype=np.int64).reshape(-1, 3)
+        return len(words), np.array(found, dtype=np.int16).reshape(-1, 3)
 
     def features(self, n_words: int, windows: np.ndarray) -> list[float]:
         """A constant, then the log number of hits and their log share, for each kind of window."""
@@ -129,9 +129,12 @@ def train_dictionaries(toxic: list[str], ordinary: list[str], size: int = 4096)
     for texts, counts in ((toxic, t), (ordinary, o)):
         for text in texts:
             counts.update(_pieces(text))
-    expected = {p: (o[p] + 0.5) * len(toxic) / (len(ordinary) + 1) for p in t}
-    excess = {p: (n - expected[p]) / math.sqrt(expected[p] + 0.25) for p, n in t.items()}
-    marked = sorted((p for p, z in excess.items() if z >= 5 and t[p] >= 3 * expected[p]), key=lambda p: (-excess[p], p))
+
+    def expected(piece: str) -> float:
+        return (o[piece] + 0.5) * len(toxic) / (len(ordinary) + 1)
+
+    excess = {p: (n - expected(p)) / math.sqrt(expected(p) + 0.25) for p, n in t.items()}
+    marked = sorted((p for p, z in excess.items() if z >= 5 and t[p] >= 3 * expected(p)), key=lambda p: (-excess[p], p))
     common = sorted((p for p in o if excess.get(p, 0) < 3), key=lambda p: (-o[p] * len(p), p))
 
     def pack(pieces: list[str]) -> bytes:
@@ -174,6 +177,7 @@ def fit(toxic: list[str], ordinary: list[str], odds: float | None = None) -> Tox
     for learn, apply in ((0, 1), (1, 0)):
         model = ToxicityModel(*train_dictionaries(toxic[learn::2], ordinary[learn::2]))
         crossed += [(model.windows(t), y) for y, side in ((1.0, toxic), (0.0, ordinary)) for t in side[apply::2]]
+        model.forget()
     y = np.array([label for _, label in crossed])
     model = ToxicityModel(*train_dictionaries(toxic, ordinary))
     best = math.inf
