@@ -17,6 +17,7 @@ from tessera.llm import (
     resharding,
     source_mixing,
     spot_signatures,
+    text_workers,
     token_files,
     topk_search,
     toxicity,
@@ -213,6 +214,17 @@ def test_toxicity_on_texts_not_learned_from(spark):
     assert sum(s >= 0.5 for s in got[:20]) >= 18 and sum(s >= 0.5 for s in got[20:]) <= 1
 
 
+def test_texts_travel_in_small_batches(spark):
+    before = spark.conf.get(text_workers.BATCH_SETTING)
+    try:
+        for current, expected in ((10_000, 1000), (0, 1000), (200, 200)):  # 0 means no limit
+            spark.conf.set(text_workers.BATCH_SETTING, current)
+            text_workers.prepare_text_workers(spark)
+            assert int(spark.conf.get(text_workers.BATCH_SETTING)) == expected
+    finally:
+        spark.conf.set(text_workers.BATCH_SETTING, before)
+
+
 def test_empty_tables(spark, vocabulary, tmp_path):
     empty = spark.createDataFrame([], DOCS)
     assert jaccard_join.near_duplicates(empty).isEmpty()
