@@ -1,24 +1,27 @@
 """Text quality from the perplexity of a Kneser-Ney language model.
 
-The model is an interpolated modified Kneser-Ney model over character classes,
-counted on all trusted text.  Letters, punctuation and digits have classes of
-their own; capitals share one, and a word that repeats the one before it ends in
-a mark, so shouting and stuttering are as improbable as stray symbols.
+The model is an interpolated modified Kneser-Ney model over characters as they
+are, in any script, counted on all trusted text.  A word that repeats the one
+before it ends in a mark, so stuttering is as improbable as stray symbols.
 
-Counts are summed by n-gram on Spark.  With ``CLASSES`` ** ``ORDER`` cells, the
-finished table has a fixed size whatever the corpus, which makes it safe to
-broadcast; scoring a text is then one lookup a character.
+The table of n-grams grows with the text and stays distributed.  It holds every
+n-gram of the texts to be scored, also those that trusted text lacks, so each has
+its probability there.  A text is scored by its distinct n-grams: the commonest
+ones of all texts are looked up in a broadcast part of the table, the others are
+joined to the whole table.
 
 A document is kept when its perplexity stays below a high quantile of the
-trusted texts in its language.
+trusted texts in its language.  A model knows the texts it was counted on better
+than others just as good, so each half of the trusted texts is scored by the
+counts of the other half, and all other texts by the counts of both.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,101 +29,179 @@ from pyspark.sql import functions as F
 from tessera.llm.text_workers import prepare_text_workers
 from tessera.runtime import cut_lineage
 
-ORDER, CLASSES = 4, 48
-SPACE, CAPITAL, DIGIT, REPEAT, OTHER_LETTER, SYMBOL = 0, 35, 36, 37, 38, 39
-PUNCTUATION = ".,-'\"|:;"
+ORDER = 5
 REPEAT_MARK = "\x01"
+#: At most so many n-grams are broadcast (20 bytes each); the rest are joined.
+COMMON = 1 << 20
+KEY_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _class_of(code: int) -> int:
-    c = chr(code)
-    if c == REPEAT_MARK:
-        return REPEAT
-    if c.isspace():
-        return SPACE
-    if "a" <= c <= "z":
-        return 1 + ord(c) - ord("a")
-    if c in PUNCTUATION:
-        return SYMBOL + 1 + PUNCTUATION.index(c)
-    if c.isdigit():
-        return DIGIT
-    if c.isupper():
-        return CAPITAL
-    if c.isalpha():
-        return 27 + code % 8
-    return SYMBOL
-
-
-LATIN = 0x250
-CLASS_OF = np.array([_class_of(i) for i in range(LATIN)] + [OTHER_LETTER], dtype=np.int64)
-
-
-def ngrams(text: str) -> np.ndarray:
-    """Cell numbers of all n-grams of a text, one a character."""
-    words = text.split()
-    if not words:
-        return np.zeros(0, np.int64)
-    marked = " ".join([words[0], *(b + REPEAT_MARK if a == b else b for a, b in zip(words, words[1:], strict=False))])
-    codes = np.frombuffer((" " * (ORDER - 1) + marked).encode("utf-32-le"), "<u4")
-    classes = CLASS_OF[np.minimum(codes, LATIN)]
-    cells = classes[:len(classes) - ORDER + 1].copy()
+def marked_text(text: str | None) -> str:
+    """Words joined by one space, with marks on repeated ones; NUL, which NumPy strings can't end in, is replaced."""
+    words = (text or "").replace("\0", "\ufffd").split()
+    return " ".join([*words[:1], *(b + REPEAT_MARK if a == b else b for a, b in zip(words, words[1:], strict=False))])
+
+
+def ngram_keys(codes: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each stretch of ``ORDER`` code points."""
+    last = len(codes) - ORDER + 1
+    keys = codes[:last].astype(np.uint64)
     for i in range(1, ORDER):
-        cells = cells * CLASSES + classes[i:len(classes) - ORDER + 1 + i]
-    return cells
-
-
-def log_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Natural log of p(last class | those before) for every cell of the count table."""
-    levels = [counts.reshape((CLASSES,) * ORDER)]
-    while levels[-1].ndim > 1:  # lower orders count in how many contexts an n-gram occurs
-        levels.append((levels[-1] > 0).sum(axis=0))
-    p = np.full(CLASSES, 1 / CLASSES)
-    for level in reversed(levels):
-        n1, n2, n3, n4 = (max(1, int((level == i).sum())) for i in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2)
-        discount = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.9, 1.8, 2.7])
-        off = discount[np.minimum(level, 3)]
-        total = level.sum(axis=-1, keepdims=True)
-        seen = np.maximum(total, 1)
-        spared = np.where(total > 0, off.sum(axis=-1, keepdims=True) / seen, 1.0)
-        p = (level - off) / seen + np.maximum(spared, 1e-9) * p
-    return np.log(p).astype(np.float32).ravel()
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-probability table from all of ``trusted``; null and empty texts add nothing."""
-    prepare_text_workers(trusted.sparkSession)
+        keys *= KEY_FACTOR
+        keys += codes[i:last + i]
+    return keys
+
+
+class Ngrams(NamedTuple):
+    """N-grams of some texts, one a character: ``distinct[index]`` are their keys, text after text."""
+
+    sizes: np.ndarray
+    distinct: np.ndarray
+    index: np.ndarray
+    windows: np.ndarray
+    at: np.ndarray
+
+    def strings(self, which: np.ndarray) -> pa.Array:
+        """The chosen distinct n-grams as text."""
+        codes = np.ascontiguousarray(self.windows[self.at[which]])
+        return pa.array(codes.view(f"<U{ORDER}").ravel(), pa.string())
+
+
+def ngrams(texts: list[str | None]) -> Ngrams:
+    marked = [marked_text(t) for t in texts]
+    sizes = np.array([len(t) for t in marked], np.int64)
+    before = " " * (ORDER - 1)
+    codes = np.frombuffer("".join(before + t for t in [*marked, " "]).encode("utf-32-le"), "<u4")
+    inside = np.ones(len(codes) - ORDER + 1, bool)
+    inside[-1] = False  # the text added above, so that there is always an n-gram
+    ends = np.cumsum(sizes + ORDER - 1)
+    for i in range(1, ORDER):  # no n-gram reaches into the next text
+        inside[ends - i] = False
+    starts = np.flatnonzero(inside)
+    coded = pa.array(ngram_keys(codes)[starts]).dictionary_encode()
+    index, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+    at = np.zeros(len(distinct), np.int64)
+    at[index] = starts
+    return Ngrams(sizes, distinct, index, np.lib.stride_tricks.sliding_window_view(codes, ORDER), at)
+
+
+def count_ngrams(texts: DataFrame) -> DataFrame:
+    """``text, half`` to ``gram, n, first, second``: how often each n-gram occurs in all texts, and in each trusted half.
+
+    ``half`` is 1 or 2 for trusted texts, 0 for others.
+    """
+    prepare_text_workers(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES ** ORDER, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                np.add.at(total, ngrams(text or ""), 1)
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"cell": cells, "n": total[cells]})
+            found = ngrams(batch.column(0).to_pylist())
+            half = np.repeat(batch.column(1).to_numpy(), found.sizes)
+            counts = [np.bincount(i, minlength=len(found.distinct)).astype(np.int64)
+                      for i in (found.index, found.index[half == 1], found.index[half == 2])]
+            yield pa.RecordBatch.from_arrays(
+                [found.strings(np.arange(len(found.distinct))), *map(pa.array, counts)], ["gram", "n", "first", "second"])
 
-    counted = trusted.select(F.col(text_col).cast("string")).mapInArrow(count, "cell long, n long")
-    summed = counted.groupBy("cell").agg(F.sum("n").alias("n")).toPandas()  # at most CLASSES ** ORDER rows
-    table = np.zeros(CLASSES ** ORDER, np.int64)
-    table[summed["cell"].to_numpy(np.int64)] = summed["n"].to_numpy(np.int64)
-    return log_probabilities(table)
+    counted = texts.select("text", "half").mapInArrow(count, "gram string, n long, first long, second long")
+    return counted.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "first", "second")])
 
 
-def with_perplexity(docs: DataFrame, table: np.ndarray, text_col: str = "text", name: str = "perplexity") -> DataFrame:
-    """``docs`` with each text's perplexity a character; null where a text has no words."""
-    prepare_text_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(table)  # fixed size: 4 bytes a cell
+def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
+    """What is taken off n-grams seen 0, 1, 2, and 3 or more times, from how many are seen 1 to 4 times."""
+    n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
+    y = n1 / (n1 + 2 * n2)
+    off = np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 0.9, 1.8, 2.7])
+    return [float(x) for x in off]
 
-    def of(text: str | None) -> float | None:
-        cells = ngrams(text or "")
-        return float(np.exp(-shared.value[cells].mean(dtype=np.float64))) if len(cells) else None
 
-    @F.pandas_udf("double")
-    def perplexity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([of(t) for t in texts], dtype="float64")
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """``gram, n, first, second`` to ``gram, n, logp``: natural logs of p(last character | those before) by three models.
 
-    return docs.withColumn(name, perplexity.asNondeterministic()(F.col(text_col)))  # so that filters don't run it again
+    Model 0 is counted on all trusted text, model 1 without the first half,
+    model 2 without the second; with nothing in one half, all three are the
+    same.  Characters that a model's text lacks share the place of one more
+    character.
+    """
+    counts = cut_lineage(counts)
+    both = F.col("first") + F.col("second")
+    halves = all(counts.agg(F.sum("first"), F.sum("second")).first())
+    seen = F.array(both, F.col("second"), F.col("first")) if halves else F.array(both, both, both)
+    levels = [cut_lineage(counts.select("gram", F.posexplode(seen).alias("model", "seen")))]
+    for size in range(ORDER - 1, 0, -1):  # lower orders count in how many contexts an n-gram occurs
+        levels.append(cut_lineage(levels[-1].groupBy("model", F.right("gram", F.lit(size)).alias("gram")).agg(
+            F.count_if(F.col("seen") > 0).alias("seen"))))
+    known = levels[-1].groupBy("model").agg((1 / (F.count_if(F.col("seen") > 0) + 1)).alias("lower"))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        few = level.groupBy("model").agg(*[F.count_if(F.col("seen") == i) for i in (1, 2, 3, 4)]).collect()
+        steps = F.create_map(*[F.lit(x) for model, *n in few for i, off in enumerate(discounts(*n)) for x in (4 * model + i, off)])
+        off = steps[4 * F.col("model") + F.least("seen", F.lit(3)).cast("int")] if few else F.lit(0.0)
+        parts = level.withColumn("context", F.left("gram", F.lit(size - 1))).withColumn("off", off)
+        contexts = parts.groupBy("model", "context").agg(F.sum("seen").alias("total"), F.sum("off").alias("spared"))
+        rows = parts.join(contexts, ["model", "context"]).withColumn("shorter", F.right("gram", F.lit(size - 1)))
+        if lower is None:
+            rows = rows.join(F.broadcast(known), "model")  # three rows
+        else:
+            rows = rows.join(lower.select("model", F.col("gram").alias("shorter"), F.col("p").alias("lower")), ["model", "shorter"])
+        times = F.greatest("total", F.lit(1))
+        spared = F.when(F.col("total") > 0, F.greatest(F.col("spared") / times, F.lit(1e-9))).otherwise(1.0)
+        lower = rows.withColumn("p", (F.col("seen") - F.col("off")) / times + spared * F.col("lower"))
+    logp = F.array(*[F.max(F.when(F.col("model") == m, F.log("p"))) for m in range(3)])
+    return lower.groupBy("gram").agg(logp.alias("logp")).join(counts.select("gram", "n"), "gram")
+
+
+def common_part(table: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the commonest n-grams, ``most`` at most, and a row of log probabilities for each model."""
+    band = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for row in sorted(table.groupBy(band.alias("band")).count().collect(), reverse=True):  # 8 bands a doubling
+        total += row["count"]
+        if total > most:
+            break
+        least = row["band"]
+    if least is None:
+        return np.zeros(1, np.uint64), np.zeros((3, 1), np.float32)
+    rows = table.filter(band >= least).select("gram", *[F.col("logp")[m].cast("float").alias(f"p{m}") for m in range(3)]).toArrow()
+    codes = np.frombuffer("".join(rows["gram"].to_pylist()).encode("utf-32-le"), "<u4")
+    keys = ngram_keys(codes)[::ORDER]
+    order = np.argsort(keys)
+    return keys[order], np.stack([rows[f"p{m}"].to_numpy()[order] for m in range(3)])
+
+
+def with_perplexity(texts: DataFrame, table: DataFrame, common: int = COMMON) -> DataFrame:
+    """``key, lang, half, text`` to ``key, lang, half, perplexity``; null where a text has no words.
+
+    ``table`` has to hold all n-grams of the texts.
+    """
+    prepare_text_workers(texts.sparkSession)
+    shared = texts.sparkSession.sparkContext.broadcast(common_part(table, common))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, logp = shared.value
+        for batch in batches:
+            found = ngrams(batch.column("text").to_pylist())
+            place = np.minimum(np.searchsorted(keys, found.distinct), len(keys) - 1)
+            hit = keys[place] == found.distinct
+            owner = np.repeat(np.arange(len(found.sizes)), found.sizes)
+            model = np.repeat(batch.column("half").to_numpy(), found.sizes)
+            total = np.bincount(owner, np.where(hit, logp[:, place], 0.0)[model, found.index], minlength=len(found.sizes))
+            other = ~hit[found.index]
+            pairs, times = np.unique(owner[other] * len(hit) + found.index[other], return_counts=True)
+            of, which = np.divmod(pairs, max(1, len(hit)))
+            offsets = np.searchsorted(of, np.arange(len(found.sizes) + 1)).astype(np.int32)
+            rest = pa.StructArray.from_arrays([found.strings(which), pa.array(times.astype(np.int64))], ["gram", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], pa.array(found.sizes), pa.array(total), pa.ListArray.from_arrays(pa.array(offsets), rest)],
+                [*batch.schema.names[:-1], "size", "total", "rest"])
+
+    rows = texts.select(F.monotonically_increasing_id().alias("row"), "key", "lang", "half", "text")
+    scored = cut_lineage(rows.mapInArrow(
+        score, "row long, key long, lang string, half int, size long, total double, "
+        "rest array<struct<gram: string, times: long>>"))
+    rest = scored.select("row", "half", F.inline("rest")).join(table.select("gram", "logp"), "gram").groupBy("row").agg(
+        F.sum(F.col("times") * F.col("logp")[F.col("half")]).alias("more"))
+    mean = (F.col("total") + F.coalesce("more", F.lit(0.0))) / F.col("size")
+    return scored.join(rest, "row", "left").select(
+        "key", "lang", "half", F.when(F.col("size") > 0, F.exp(-mean)).alias("perplexity"))
 
 
 def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 1.05,
@@ -134,19 +215,25 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, ma
     Without any trusted text there is no threshold and all texts with words stay.
     Columns that already have one of the three names are replaced.
     """
-    ids = cut_lineage(trusted_ids.select(F.col(id_col).alias("_id")).dropna().distinct())
+    ids = cut_lineage(trusted_ids.select(F.col(id_col).alias("_id")).dropna().distinct()).withColumn("trusted", F.lit(True))
     chosen = F.broadcast(ids) if ids.count() <= small else ids  # more ids than that are joined by shuffling
-    trusted = docs.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"), F.col(text_col).alias("_text")).join(
-        chosen, "_id", "left_semi")
-    table = train(trusted, "_text")
-    known = cut_lineage(with_perplexity(trusted, table, "_text", "_perplexity").select("_lang", "_perplexity"))
-    limit: Column = F.percentile_approx("_perplexity", quantile, 10_000) * margin
+    key = F.xxhash64(F.col(id_col), F.lit(0), F.col(text_col))  # of id and text, so that copies of a text spread
+    texts = docs.select(F.col(id_col).alias("_id"), key.alias("key"), F.col(lang_col).cast("string").alias("lang"),
+                        F.col(text_col).cast("string").alias("text")).join(chosen, "_id", "left").withColumn(
+                            "half", F.when(F.col("trusted"), F.pmod(F.xxhash64("text"), F.lit(2)) + 1).otherwise(0).cast("int"))
+    table = cut_lineage(log_probabilities(count_ngrams(texts)))
+    scored = cut_lineage(with_perplexity(texts, table))
+    known = scored.filter("half > 0")
+    limit: Column = F.percentile_approx("perplexity", quantile, 10_000) * margin
     overall = known.agg(limit.alias("limit")).first()["limit"]
-    by_lang = cut_lineage(known.dropna().groupBy("_lang").agg(limit.alias("_limit")))
-    clean = docs.drop("perplexity", "threshold", "keep")
-    scored = with_perplexity(clean, table, text_col).join(by_lang, F.col(lang_col) == F.col("_lang"), "left")
+    by_lang = cut_lineage(known.dropna().groupBy("lang").agg(limit.alias("_limit")).withColumnRenamed("lang", "_lang"))
+    by_key = scored.groupBy(F.col("key").alias("_key")).agg(F.max("perplexity").alias("perplexity"))
+    clean = docs.drop("perplexity", "threshold", "keep").withColumn("_of", key)
     within = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return (scored.withColumn("threshold", F.coalesce("_limit", F.lit(overall).cast("double"))).drop("_lang", "_limit")
+    return (clean.join(by_key, F.col("_of") == F.col("_key"), "left")
+            .join(F.broadcast(by_lang), F.col(lang_col).cast("string") == F.col("_lang"), "left")
+            .withColumn("threshold", F.coalesce("_limit", F.lit(overall).cast("double")))
+            .drop("_of", "_key", "_lang", "_limit")
             .withColumn("keep", F.col("perplexity").isNotNull() & within))
 
 

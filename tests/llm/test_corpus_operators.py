@@ -199,8 +199,48 @@ def test_perplexity_separates_noise_from_prose(spark):
     got = {r["doc_id"]: r["keep"] for r in kneser_ney.quality(df, df.filter("doc_id < 60").select("doc_id")).collect()}
     assert not any(got[i] for i in (100, 101, 102, 103, 104))
     assert sum(got[i] for i in range(60, 80)) >= 18
-    table = np.exp(kneser_ney.log_probabilities(np.bincount(kneser_ney.ngrams(rows[0][1]), minlength=kneser_ney.CLASSES ** kneser_ney.ORDER)))
-    assert np.allclose(table.reshape(-1, kneser_ney.CLASSES).sum(axis=1), 1, atol=1e-3)
+
+
+def test_probabilities_after_each_context_sum_to_one(spark):
+    rng = random.Random(8)
+    rows = [("".join(rng.choice("ab ") for _ in range(60)) + " a a", 1 + i % 2) for i in range(6)]
+    table = kneser_ney.count_ngrams(spark.createDataFrame(rows, "text string, half int"))
+    every = spark.createDataFrame([("".join(c), 1, 0, 0) for c in itertools.product("ab z\x01", repeat=kneser_ney.ORDER)], table.schema)
+    counts = table.union(every).groupBy("gram").agg(*[F.sum(c).alias(c) for c in table.columns[1:]])
+    sums = kneser_ney.log_probabilities(counts).groupBy(F.left("gram", F.lit(kneser_ney.ORDER - 1)).alias("context")).agg(
+        *[F.sum(F.exp(F.col("logp")[m])).alias(f"p{m}") for m in range(3)])
+    assert np.allclose([r[1:] for r in sums.collect()], 1, atol=1e-3)
+
+
+def test_good_texts_stay_though_the_model_has_not_seen_them(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 7))) for _ in range(900)]
+    df = spark.createDataFrame([(i, " ".join(rng.choices(words, k=80)), "en") for i in range(160)], "doc_id long, text string, lang string")
+    got = kneser_ney.quality(df, df.filter("doc_id < 80").select("doc_id")).filter("doc_id >= 80 and keep")
+    assert got.count() >= 76
+
+
+def test_perplexity_tells_garbage_from_prose_in_any_script(spark):
+    rng = random.Random(9)
+    greek = str.maketrans("taeriomnsl", "ταεριομνσλ")
+    good = [prose(rng, 60).translate(greek) for _ in range(100)]
+    # Deliberately corrupted texts, made up for this test: letters in random order, and replacement characters.
+    bad = ["".join(rng.sample(good[0], len(good[0]))), "".join(c if c == " " else "\ufffd" for c in good[1])]
+    df = spark.createDataFrame([(i, t, "el") for i, t in enumerate(good + bad)], "doc_id long, text string, lang string")
+    trusted = df.filter("doc_id < 80").select("doc_id")
+    got = {r["doc_id"]: r for r in kneser_ney.quality(df, trusted).collect()}
+    assert sum(got[i]["keep"] for i in range(80, 100)) >= 18 and not got[100]["keep"] and not got[101]["keep"]
+
+
+def test_perplexity_is_the_same_however_few_ngrams_are_broadcast(spark):
+    rng = random.Random(10)
+    texts = spark.createDataFrame([(i, "en", i % 3, prose(rng, 40)) for i in range(20)] + [(20, "en", 0, None)],
+                                  "key long, lang string, half int, text string")
+    table = kneser_ney.log_probabilities(kneser_ney.count_ngrams(texts)).localCheckpoint()
+    all_, some, none = ([r["perplexity"] for r in kneser_ney.with_perplexity(texts, table, n).orderBy("key").collect()]
+                        for n in (1 << 20, 200, 0))
+    assert all_[-1] is some[-1] is none[-1] is None
+    assert np.allclose(all_[:-1], some[:-1], rtol=1e-5) and np.allclose(all_[:-1], none[:-1], rtol=1e-5)
 
 
 def test_toxicity_on_texts_not_learned_from(spark):
