@@ -10,7 +10,7 @@ cheapest labelling of the page as a whole.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -37,6 +37,10 @@ reply respond search share sharing sidebar signup social sponsor sponsored subsc
 #: Words that name the main text; with one of these, a word above says nothing.
 INSIDE = frozenset("article content entry main post story text".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Elements that may stand in a head; any other start tag ends a head without an end tag.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
+#: Start tags that end an open element of these names, whose end tags may be left out.
+ENDED_BY = {"p": ("p",), "li": ("li",), "option": ("option",), "optgroup": ("option", "optgroup")}
 AROUND_COST, INSIDE_GAIN = 8.0, 4.0
 
 
@@ -56,6 +60,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int, float, bool]] = []  # name, id, hint, inside an article
+        self._count: Counter[str] = Counter()  # open elements by name
         self._next, self._unseen, self._links, self._new = 0, 0, 0, True
 
     def _hint(self, tag: str, attrs: list[tuple[str, str | None]], hint: float, inside: bool) -> tuple[float, bool]:
@@ -72,31 +77,35 @@ class _Blocks(HTMLParser):
         return hint, inside
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._open and self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._close()
         if tag == "br":
             self.handle_data(" ")
         if tag in BLOCKS:
             self._new = True
         if tag in VOID:
             return
-        if tag in ("p", "li") and self._open and self._open[-1][0] == tag:
+        while self._open and self._open[-1][0] in ENDED_BY.get(tag, ()):
             self._close()
         _, _, hint, inside = self._open[-1] if self._open else ("", 0, 0.0, False)
         if tag in BLOCKS:
             hint, inside = self._hint(tag, attrs, hint, inside)
         self._next += 1
         self._open.append((tag, self._next, hint, inside))
+        self._count[tag] += 1
         self._unseen += tag in UNSEEN
         self._links += tag == "a"
 
     def _close(self) -> None:
         tag = self._open.pop()[0]
+        self._count[tag] -= 1
         self._unseen -= tag in UNSEEN
         self._links -= tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._new = True
-        if any(o[0] == tag for o in self._open[-200:]):
+        if self._count[tag]:
             while self._open[-1][0] != tag:
                 self._close()
             self._close()

@@ -177,6 +177,15 @@ def test_main_text_leaves_out_what_stands_around_it():
     assert [main_text.main_text(t) for t in (None, "", "<p>", "plain text")] == ["", "", "", "plain text"]
 
 
+def test_main_text_survives_left_out_end_tags():
+    article = "<article><p>One two three four five six seven eight.</article>"
+    options = "<option>x" * 300
+    for page in (f"<body><div><select>{options}</select></div>{article}", f"<head><title>T</title><body>{article}",
+                 f"<head><meta charset=utf-8><title>T</title>{article}", f"<div><select>{'<optgroup><option>x' * 300}</select></div>{article}",
+                 f"<div>{'<b>' * 300}</div>{article}"):
+        assert main_text.main_text(page) == "One two three four five six seven eight."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
