@@ -1,10 +1,11 @@
 """Mix text sources to target weights, in DataFrame operations alone.
 
 Each source's words are packed, document after document, into blocks of fixed
-length.  The mix consists of output shards with a fixed number of slots.  Every
-shard draws how many slots each source gets (a multinomial draw with evenly
-spaced points and one random offset a shard, which keeps counts close to their
-expectation).  The slots of a source are numbered over all shards and mapped to
+length; the last one may be partly full.  The mix consists of output shards with
+equal numbers of slots.  A source needs as many slots as blocks of its mean fill
+make up its target.  Evenly spaced points over all sources deal the slots, and
+the shards take turns at the points, so that both in each shard and in the whole
+mix a source gets what it needs, rounded up or down.  The slots of a source are numbered over all shards and mapped to
 its blocks by pseudorandom permutations: one pass over all blocks, then another
 in a new order.  A join by block index says which words the mix takes.
 
@@ -82,21 +83,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sources = cut_lineage(source_targets(sizes, most).withColumn(
         "number", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))).withColumn(
         "blocks", F.ceil(F.col("source_size") / block_words)).withColumn(
-        "upto", F.sum("target").over(Window.orderBy("number"))).withColumn(
-        "total", F.sum("target").over(Window.partitionBy(F.lit(0)))))  # one row a source
+        "need", F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)).withColumn(
+        "upto", F.sum("need").over(Window.orderBy("number"))).withColumn(
+        "total", F.sum("need").over(Window.partitionBy(F.lit(0)))))  # one row a source
 
-    # Shard s has points (i + offset) / shard_slots; a source owns those in its stretch of [0, 1).
-    n_slots = F.ceil(F.col("total") / block_words)
-    shards = sources.filter("target > 0").withColumn("shard", F.explode(F.sequence(
-        F.lit(0), F.ceil(n_slots / shard_slots) - 1)))
-    width = F.least(F.lit(shard_slots), n_slots - F.col("shard") * shard_slots)
-    offset = F.pmod(F.xxhash64("shard", F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)
+    # Shard s has points (i + offset) / width; a source owns those in its stretch of [0, 1).
+    n_slots = F.ceil(F.col("total"))
+    n_shards = F.ceil(n_slots / shard_slots)
+    shards = sources.filter("need > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    width = F.ceil(n_slots / n_shards)
+    offset = (F.col("shard") + F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)) / n_shards
 
     def points_below(share: Column) -> Column:
         return F.greatest(F.lit(0), F.least(F.col("width"), F.ceil(share * F.col("width") - F.col("offset")))).cast("long")
 
     drawn = shards.withColumn("width", width).withColumn("offset", offset).withColumn(
-        "count", points_below(F.col("upto") / F.col("total")) - points_below((F.col("upto") - F.col("target")) / F.col("total")))
+        "count", points_below(F.col("upto") / F.col("total")) - points_below((F.col("upto") - F.col("need")) / F.col("total")))
     numbered = drawn.withColumn("from", F.sum("count").over(Window.partitionBy("number").orderBy("shard")) - F.col("count"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
     step = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STEPS])

@@ -154,6 +154,17 @@ def test_mix_meets_targets_and_limits(spark):
     assert slots.groupBy("shard", "source", "slot").count().filter("count > 1").isEmpty()
 
 
+def test_small_sources_reach_their_targets(spark):
+    sizes = [10] * 150 + [100] * 50 + [60_000]
+    df = spark.createDataFrame([(i, "word " * n, f"s{i:03}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    for shard_slots in (100, 4096):
+        got = source_mixing.mix_sources(df, shard_slots=shard_slots)[1].collect()
+        small = [r for r in got if r["size"] <= 100]
+        assert all(r["target"] == 3 * r["size"] for r in small)
+        assert sum(r["taken"] == r["target"] for r in small) >= 198  # rounding may cost one a slot
+        assert sum(r["taken"] for r in got) == pytest.approx(sum(sizes), rel=0.01)
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs):
     rows = docs.filter("doc_id >= 10 and doc_id < 60").collect()
     texts = {r["doc_id"]: r["text"] for r in rows}
