@@ -1,7 +1,9 @@
 """Document fingerprints from spots: content words that follow common words.
 
 Every common word (an anchor) starts a signature: the next two words that are
-not common themselves.  Such chains stay the same when pages are framed anew or
+not common themselves.  Where no common word comes first, or more than
+``COVERED`` other words follow one, each of these words is a signature too, so
+that lists and texts in other languages count as a whole.  Such chains stay the same when pages are framed anew or
 lightly edited.  A fingerprint holds the number of distinct signatures and the
 smallest of their hashes, all of them for texts with up to ``KEPT``.  Two
 fingerprints are compared by the Jaccard likeness of their sets.  Set sizes fall
@@ -24,6 +26,8 @@ das der des die ein eine für im ist mit nicht und von zu den auf
 dans de du elle en est et la le les pour qui que sur un une des
 como con del el es las los no para por se su al lo""".split()
 KEPT = 128
+#: A spot covers two words, at least half of so many.
+COVERED = 4
 #: Sets whose sizes differ by more than this factor have a likeness below its inverse, and count as unlike.
 FURTHEST = 8.0
 
@@ -34,18 +38,21 @@ SPOT = r"\|(?=((?: \|)*+ [^ |]+(?: \|)*+ [^ |]+))"
 def with_summary(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add ``name``: the number ``n`` of distinct signatures and the ``kept`` smallest of their hashes, sorted.
 
-    A text without spots is signed by its words, one without words by itself.
+    A text without signatures is signed by its words, one without words by itself.
     The steps are columns of their own, so that each is computed once.
     """
     words = F.split(F.lower(text_col), r"[^\p{L}]+")
     marked = F.concat(F.lit(" "), F.array_join(F.transform(words, lambda w: F.when(w.isin(ANCHORS), "|").otherwise(w)), " "))
     hashes = F.transform("_signs", lambda s: F.xxhash64(F.replace(s, F.lit(" |"), F.lit(""))).bitwiseAND(0xFFFFFFFF))
-    return (rows.withColumn("_spots", F.regexp_extract_all(marked, F.lit(SPOT), F.lit(1)))
+    runs = F.transform(F.split("_marked", r"\|"), lambda run: F.filter(F.split(run, " "), lambda w: w != ""))
+    bare = F.flatten(F.filter(runs, lambda run, i: (i == 0) | (F.size(run) > COVERED)))
+    return (rows.withColumn("_marked", marked)
+            .withColumn("_spots", F.concat(F.regexp_extract_all("_marked", F.lit(SPOT), F.lit(1)), bare))
             .withColumn("_signs", F.when(F.size("_spots") > 0, F.col("_spots")).when(
                 F.col(text_col).rlike(r"\p{L}"), F.filter(words, lambda w: w != "")).otherwise(F.array(text_col)))
             .withColumn("_hashes", F.sort_array(F.array_distinct(hashes)))
             .withColumn(name, F.struct(F.size("_hashes").alias("n"), F.slice("_hashes", 1, KEPT).alias("kept")))
-            .drop("_spots", "_signs", "_hashes"))
+            .drop("_marked", "_spots", "_signs", "_hashes"))
 
 
 def fingerprint(of: Column) -> Column:

@@ -178,6 +178,12 @@ def test_fingerprints_tell_edits_from_other_texts(docs):
     assert np.mean([got[i]["near_edited"] for i in long]) > 0.3 + np.mean([got[i]["near_next"] for i in long])
 
 
+def test_one_common_word_does_not_hide_the_rest_of_a_text(spark):
+    lists = [" ".join(f"{kind}{a}{b}" for a in "abcdefgh" for b in "ijklm") + " the same end" for kind in ("uno", "duo")]
+    got = spot_signatures.compare_edited(spark.createDataFrame(list(enumerate(lists)), "doc_id long, text string")).collect()
+    assert all(r["near_next"] < 0.1 and 0.3 < r["near_edited"] < 1 for r in got)
+
+
 def test_main_text_leaves_out_what_stands_around_it():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies to make this
     site better for all of our readers.</div><nav><a href=/>Home</a></nav><div class="content"><h1>Head &amp; line</h1><p>One
