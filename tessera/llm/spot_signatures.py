@@ -4,11 +4,9 @@ Every common word (an anchor) starts a signature: the next two words that are
 not common themselves.  Where no common word comes first, or more than
 ``COVERED`` other words follow one, each of these words is a signature too, so
 that lists and texts in other languages count as a whole.  Such chains stay the same when pages are framed anew or
-lightly edited.  A fingerprint holds the number of distinct signatures and the
-smallest of their hashes, all of them for texts with up to ``KEPT``.  Two
-fingerprints are compared by the Jaccard likeness of their sets.  Set sizes fall
-into partitions; sets from partitions too far apart can't be alike, so their
-likeness is 0 without a comparison.
+lightly edited.  Two texts are compared by the Jaccard likeness of their whole
+signature sets.  A fingerprint is a short digest of the set: the number of
+distinct signatures and the ``KEPT`` smallest of their hashes.
 
 All of it is DataFrame and SQL functions.
 """
@@ -28,15 +26,13 @@ como con del el es las los no para por se su al lo""".split()
 KEPT = 128
 #: A spot covers two words, at least half of so many.
 COVERED = 4
-#: Sets whose sizes differ by more than this factor have a likeness below its inverse, and count as unlike.
-FURTHEST = 8.0
 
 #: In a text whose common words have become "|": each of them, with the two words that follow it and what stands between.
 SPOT = r"\|(?=((?: \|)*+ [^ |]+(?: \|)*+ [^ |]+))"
 
 
 def with_summary(rows: DataFrame, text_col: str, name: str) -> DataFrame:
-    """Add ``name``: the number ``n`` of distinct signatures and the ``kept`` smallest of their hashes, sorted.
+    """Add ``name``: the hashes of all distinct signatures, sorted.
 
     A text without signatures is signed by its words, one without words by itself.
     The steps are columns of their own, so that each is computed once.
@@ -50,24 +46,20 @@ def with_summary(rows: DataFrame, text_col: str, name: str) -> DataFrame:
             .withColumn("_spots", F.concat(F.regexp_extract_all("_marked", F.lit(SPOT), F.lit(1)), bare))
             .withColumn("_signs", F.when(F.size("_spots") > 0, F.col("_spots")).when(
                 F.col(text_col).rlike(r"\p{L}"), F.filter(words, lambda w: w != "")).otherwise(F.array(text_col)))
-            .withColumn("_hashes", F.sort_array(F.array_distinct(hashes)))
-            .withColumn(name, F.struct(F.size("_hashes").alias("n"), F.slice("_hashes", 1, KEPT).alias("kept")))
-            .drop("_marked", "_spots", "_signs", "_hashes"))
+            .withColumn(name, F.sort_array(F.array_distinct(hashes)))
+            .drop("_marked", "_spots", "_signs"))
 
 
 def fingerprint(of: Column) -> Column:
     """A summary as text: the number of signatures, then eight hexadecimal digits a hash."""
-    return F.concat(of["n"].cast("string"), F.lit(":"), F.array_join(
-        F.transform(of["kept"], lambda h: F.lpad(F.hex(h), 8, "0")), ""))
+    return F.concat(F.size(of).cast("string"), F.lit(":"), F.array_join(
+        F.transform(F.slice(of, 1, KEPT), lambda h: F.lpad(F.hex(h), 8, "0")), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Jaccard likeness of two summaries: exact for small sets, estimated from the smallest hashes of large ones."""
-    whole = (a["n"] <= KEPT) & (b["n"] <= KEPT)
-    union = F.slice(F.sort_array(F.array_union(a["kept"], b["kept"])), F.lit(1), F.when(whole, 2 * KEPT).otherwise(KEPT))
-    both = F.array_intersect(F.array_intersect(a["kept"], b["kept"]), union)
-    partition_gap = F.abs(F.log2(a["n"].cast("double")) - F.log2(b["n"].cast("double")))
-    return F.when(partition_gap > F.log2(F.lit(FURTHEST)), F.lit(0.0)).otherwise(F.size(both) / F.size(union))
+    """Jaccard likeness of two summaries."""
+    both = F.size(F.array_intersect(a, b))
+    return both / (F.size(a) + F.size(b) - both)
 
 
 def followers(docs: DataFrame) -> DataFrame:

@@ -184,6 +184,16 @@ def test_one_common_word_does_not_hide_the_rest_of_a_text(spark):
     assert all(r["near_next"] < 0.1 and 0.3 < r["near_edited"] < 1 for r in got)
 
 
+def test_likeness_is_that_of_whole_sets(spark):
+    texts = [" ".join(f"the {a}{b}{c} {c}{b}{a}" for a in "bcdfgh" for b in "jklmnp" for c in "qrstvwxz"[:n]) for n in (8, 7, 1)]
+    df = spark.createDataFrame([tuple(texts)], "a string, b string, c string")
+    for name in "abc":
+        df = spot_signatures.with_summary(df, name, name + "_set")
+    got = df.select(spot_signatures.likeness(F.col("a_set"), F.col("b_set")), spot_signatures.likeness(F.col("a_set"), F.col("c_set")),
+                    F.size("a_set")).first()
+    assert got[2] == 288 and got[0] == 252 / 288 and got[1] == 36 / 288
+
+
 def test_main_text_leaves_out_what_stands_around_it():
     page = """<html><head><title>T</title><style>p{}</style></head><body><div class="cookie-notice">We use cookies to make this
     site better for all of our readers.</div><nav><a href=/>Home</a></nav><div class="content"><h1>Head &amp; line</h1><p>One
