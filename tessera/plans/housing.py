@@ -327,7 +327,7 @@ RATIO_LEVELS = {"city_avg": ["city"], "type_avg": ["type"], "street_avg": ["stre
 
 def target_ratios(rows: DataFrame, keys: list[str], name: str, target: str = "price") -> DataFrame:
     """Group mean of ``target`` divided by the unweighted mean of all group means."""
-    means = rows.groupBy(*keys).agg(F.avg(target).alias("_gm")).cache()
+    means = cut_lineage(rows.groupBy(*keys).agg(F.avg(target).alias("_gm")))
     overall = means.agg(F.avg("_gm")).first()[0]
     return means.select(*keys, F.try_divide(F.col("_gm"), F.lit(overall)).alias(name))
 
@@ -404,11 +404,18 @@ class FeatureRun:
     area_max: float | None
 
 
-def prepared_stages(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF):
-    """Snapshot, clean rows (checkpointed) and group-mean-filled rows."""
-    snap = snapshot(spark, base_dir)
+#: What filling reads and changes.  Descriptions and flags stay out of its joins and sorts.
+FILL_COLUMNS = ["listing_id", "scraped_at", "city", "type", "room_number", "floor", "num_of_images", "area"]
+
+
+def prepared_stages(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, listings: DataFrame | None = None):
+    """Clean rows (checkpointed), rejected rows, and the group-mean-filled columns of the clean rows.
+
+    ``listings`` takes the place of the whole listings table when given.
+    """
+    snap = snapshot(spark, base_dir) if listings is None else latest_scrape(listings)
     cleaned = clean_listings(snap, as_of, materialise=True)
-    filled = cut_lineage(fill_group_means(cleaned.kept))
+    filled = cut_lineage(fill_group_means(cleaned.kept.select(*FILL_COLUMNS)))
     return cleaned.kept, cleaned.quarantine, filled
 
 
@@ -417,8 +424,10 @@ def condition_filled(clean: DataFrame, filled: DataFrame) -> DataFrame:
     return fill_condition_knn(rows)
 
 
-def build_features(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> FeatureRun:
-    clean, quarantine, filled = prepared_stages(spark, base_dir, as_of)
+def build_features(
+    spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, listings: DataFrame | None = None
+) -> FeatureRun:
+    clean, quarantine, filled = prepared_stages(spark, base_dir, as_of, listings)
     knn = condition_filled(clean, filled)
     extra = clean.select("listing_id", "price", "street", "furniture", *AMENITY_COLUMNS)
     rows = (
@@ -472,9 +481,11 @@ def scoring_statistics(encoded: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def listing_features(spark: SparkSession, base_dir: str, out_dir: str, as_of=DEFAULT_AS_OF) -> FeatureRun:
+def listing_features(
+    spark: SparkSession, base_dir: str, out_dir: str, as_of=DEFAULT_AS_OF, listings: DataFrame | None = None
+) -> FeatureRun:
     """Whole preparation job; writes features, quarantine and fitted statistics under ``out_dir``."""
-    run = build_features(spark, base_dir, as_of)
+    run = build_features(spark, base_dir, as_of, listings)
     features = write_table(run.features, f"{out_dir}/features")
     write_table(run.encoded, f"{out_dir}/encoded")
     rejected = write_table(run.quarantine, f"{out_dir}/quarantine")

@@ -260,3 +260,20 @@ JOIN categories c USING (listing_id)
 JOIN ratios t USING (listing_id)
 JOIN imputed i USING (listing_id)
 CROSS JOIN area_range a"""
+
+#: Every run of scrapes with one price; copies of a scrape count once.
+PRICE_HISTORY_SQL = f"""WITH scrapes AS (
+  SELECT listing_id, scraped_at, max({_PRICE}) AS price FROM listings GROUP BY listing_id, scraped_at
+),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY scraped_at)
+            - row_number() OVER (PARTITION BY listing_id, price ORDER BY scraped_at) AS run
+  FROM scrapes
+),
+periods AS (
+  SELECT listing_id, price, min(scraped_at) AS valid_from, count(*) AS scrapes
+  FROM numbered GROUP BY listing_id, price, run
+)
+SELECT listing_id, CAST(row_number() OVER t AS INTEGER) AS period_no, price, valid_from,
+       lead(valid_from) OVER t AS valid_to, scrapes, price - lag(price) OVER t AS change
+FROM periods WINDOW t AS (PARTITION BY listing_id ORDER BY valid_from)"""

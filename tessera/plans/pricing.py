@@ -14,18 +14,20 @@ the saved coefficients as one column expression.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.listing_fields import request_int
+from tessera.functions.listing_fields import CONDITION_LEVELS, request_int
 from tessera.functions.text import to_double, trim_ws
 from tessera.operators.linalg import LinearModel, elastic_net_from_stats, gram_stats, predict_expr
 from tessera.operators.ordered import row_index
-from tessera.plans.housing import FEATURES, listing_features
+from tessera.plans.housing import FEATURES, build_features, clean_listings, latest_scrape, listing_features, with_categories
 from tessera.runtime import cut_lineage, new_run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.store import write_metrics, write_table
@@ -35,6 +37,7 @@ L1_RATIOS = [0.2, 0.5, 0.8]
 DEFAULT_ALPHA = 0.1
 DEFAULT_L1_RATIO = 0.5
 FOLDS = 5
+BACKTEST_CUTOFF = dt.datetime(2023, 6, 1)
 
 # Request form values for the dwelling condition and the feature each one sets.
 REQUEST_CONDITIONS = {"save": "save", "old": "old", "renovation": "renovation"}
@@ -175,18 +178,20 @@ def location_fallback(requests: DataFrame, stats: Statistics) -> DataFrame:
     )
 
 
-def request_features(requests: DataFrame, stats: Statistics) -> DataFrame:
-    """The 17 model features of each request, in model order."""
-    loc = location_fallback(requests, stats)
-    cond = F.col("condition")
-    area = to_double(trim_ws(F.col("area")))
+def scaled_area(area: Column, stats: Statistics) -> Column:
+    """``area`` on the scale of the training ads; 0 when they all have one area, null when they have none."""
     lo, hi = stats.area_min, stats.area_max
     if lo is None or hi is None:
-        area_val = F.lit(None).cast("double")
-    elif hi == lo:
-        area_val = F.when(area.isNotNull(), F.lit(0.0))
-    else:
-        area_val = (area - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
+        return F.lit(None).cast("double")
+    if hi == lo:
+        return F.when(area.isNotNull(), F.lit(0.0))
+    return (area - F.lit(float(lo))) / F.lit(float(hi) - float(lo))
+
+
+def request_features(requests: DataFrame, stats: Statistics, carry: Sequence[str] = ("submitted_at",)) -> DataFrame:
+    """The 17 model features of each request, in model order, after its id and the columns named in ``carry``."""
+    loc = location_fallback(requests, stats)
+    cond = F.col("condition")
     known = F.coalesce(cond.isin(list(REQUEST_CONDITIONS) + [REQUEST_NEEDS_RENOVATION]), F.lit(False))
     cols = {
         "floor": request_int(F.col("floor")),
@@ -196,7 +201,7 @@ def request_features(requests: DataFrame, stats: Statistics) -> DataFrame:
         "renovation": F.coalesce((cond == "renovation").cast("int"), F.lit(0)),
         "furniture_encoded": F.when(F.col("furniture").isin("0", "1", "2", "3"), F.col("furniture").cast("int")),
         "room_number": to_double(trim_ws(F.col("room_number"))),
-        "area_val": area_val,
+        "area_val": scaled_area(to_double(trim_ws(F.col("area"))), stats),
         "city_avg": F.col("city_avg"),
         "type_avg": F.col("type_avg"),
         "street_avg": F.col("street_avg"),
@@ -204,7 +209,7 @@ def request_features(requests: DataFrame, stats: Statistics) -> DataFrame:
     }
     for c in REQUEST_CHECKBOXES:
         cols[c] = F.col(c).isNotNull().cast("int")
-    extra = [c for c in ["submitted_at"] if c in requests.columns]
+    extra = [c for c in carry if c in requests.columns]
     return loc.select("request_id", *extra, *[cols[f].cast(_feature_type(f)).alias(f) for f in FEATURES])
 
 
@@ -226,9 +231,12 @@ class TrainedModel:
     grid: DataFrame
 
 
-def train_and_save(spark: SparkSession, base_dir: str, out_dir: str) -> TrainedModel:
-    """Feature job, penalty search and refit; saves model and statistics under ``out_dir``."""
-    run = listing_features(spark, base_dir, f"{out_dir}/listing")
+def train_and_save(spark: SparkSession, base_dir: str, out_dir: str, listings: DataFrame | None = None) -> TrainedModel:
+    """Feature job, penalty search and refit; saves model and statistics under ``out_dir``.
+
+    ``listings`` takes the place of the whole listings table when given.
+    """
+    run = listing_features(spark, base_dir, f"{out_dir}/listing", listings=listings)
     rows = cut_lineage(training_rows(run.features))
     res = grid_search(rows)
     grid = write_table(res.table, f"{out_dir}/grid")
@@ -253,9 +261,57 @@ def report_null_features(feats: DataFrame, out_dir: str) -> DataFrame:
     return missing
 
 
-def run_price_model_fit(spark, base_dir, alpha: float = DEFAULT_ALPHA, l1_ratio: float = DEFAULT_L1_RATIO):
-    from tessera.plans.housing import build_features
+# ---------------------------------------------------------------- backtest
+
+
+def ad_features(clean: DataFrame, stats: Statistics) -> DataFrame:
+    """Cleaned ads with the 17 model features, looked up and scaled like those of a request.
 
+    A condition that isn't given counts as not mentioned.  Nothing else is filled.
+    """
+    located = location_fallback(clean.withColumnRenamed("type", "type1"), stats)
+    not_given = F.lit(CONDITION_LEVELS["cond_not_mentioned"])
+    encoded = with_categories(located.withColumn("condition", F.coalesce("condition", not_given)))
+    derived = {f: F.col(f"cond_{f}") for f in ("old", "save", "not_mentioned", "renovation")}
+    derived["area_val"] = scaled_area(F.col("area"), stats)
+    return encoded.select(
+        "listing_id", "city", "price", *[derived.get(f, F.col(f)).cast(_feature_type(f)).alias(f) for f in FEATURES]
+    )
+
+
+def backtest(spark: SparkSession, base_dir: str, out_dir: str, cutoff: dt.datetime = BACKTEST_CUTOFF) -> DataFrame:
+    """Train on rows scraped before ``cutoff`` and price the ads first seen later.
+
+    Writes each test ad's estimate beside its price, and returns the errors over
+    all of them and per city.  Model and statistics are saved under ``out_dir``,
+    apart from those that serve requests.
+    """
+    listings = read_table(spark, base_dir, "listings")
+    at = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+    before = listings.filter(F.col("scraped_at") < at)
+    trained = train_and_save(spark, base_dir, f"{out_dir}/training", before)
+    # All rows of an ad first seen later lie after the cutoff.
+    later = listings.filter(F.col("scraped_at") >= at).join(before.select("listing_id"), "listing_id", "left_anti")
+    ads = ad_features(clean_listings(latest_scrape(later)).kept, load_statistics(spark, trained.stats_dir))
+    model = load_model(spark, trained.model_dir)
+    estimates = write_table(ads.select("listing_id", "city", "price", predict_expr(model).alias("estimate")), f"{out_dir}/estimates")
+    error = F.col("estimate") - F.col("price")
+    figures = [
+        F.count(F.lit(1)).alias("ads"),
+        F.count("estimate").alias("priced"),
+        F.avg(error * error).alias("mse"),
+        F.avg(F.abs(error)).alias("mae"),
+    ]
+    overall = estimates.agg(*figures).select(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("city"), "*")
+    by_city = estimates.filter(F.col("city").isNotNull()).groupBy("city").agg(*figures)
+    return write_table(overall.unionByName(by_city.withColumn("scope", F.lit("city"))), f"{out_dir}/errors")
+
+
+def run_price_backtest(spark, base_dir):
+    return backtest(spark, base_dir, new_run_dir(spark, "price_backtest"))
+
+
+def run_price_model_fit(spark, base_dir, alpha: float = DEFAULT_ALPHA, l1_ratio: float = DEFAULT_L1_RATIO):
     rows = training_rows(build_features(spark, base_dir).features)
     return coefficient_table(spark, fit_price_model(rows, alpha, l1_ratio))
 

@@ -19,6 +19,7 @@ def reference_sql() -> dict[str, str]:
         "trade_trimmed_errors": trade_sql.TRIMMED_ERRORS_SQL,
         "trade_error_box_summary": trade_sql.ERROR_BOX_SUMMARY_SQL,
         "trade_forecast_report": trade_sql.FORECAST_REPORT_SQL,
+        "trade_forecast_backtest": trade_sql.FORECAST_BACKTEST_SQL,
         "listing_snapshot_upsert": housing_sql.SNAPSHOT_SQL,
         "listing_snapshot_stream": housing_sql.SNAPSHOT_SQL,
         "listing_floor_fields": housing_sql.FLOOR_FIELDS_SQL,
@@ -33,4 +34,5 @@ def reference_sql() -> dict[str, str]:
         "listing_target_encoding": housing_sql.TARGET_ENCODING_SQL,
         "listing_room_knn_impute": housing_sql.ROOM_KNN_IMPUTE_SQL,
         "listing_features": housing_sql.LISTING_FEATURES_SQL,
+        "listing_price_history": housing_sql.PRICE_HISTORY_SQL,
     }

@@ -31,7 +31,7 @@ from tessera.functions.trade_fields import (
     season_label,
 )
 from tessera.operators.ordered import forward_fill
-from tessera.runtime import new_run_dir
+from tessera.runtime import cut_lineage, new_run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.schemas import TRADE_MEASURES
 from tessera.sources.store import VersionedTable, write_metrics, write_table
@@ -290,6 +290,41 @@ def trend_forecast(yearly: DataFrame, trend: DataFrame, horizon: int = 1) -> Dat
     )
 
 
+def forecast_backtest(yearly: DataFrame) -> DataFrame:
+    """Each year's balance as the trend through the earlier years of its report foretells it.
+
+    One regression per year from running sums over the report's ordered years,
+    so no year is joined to those before it.  A report has one row a year, which
+    bounds the window.  Years with fewer than two earlier ones have no forecast
+    and no row; a year without data is no observation.
+    """
+    earlier = Window.partitionBy("report_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    x, y = F.col("year").cast("double"), F.col("mean_balance")
+    tested = yearly.filter(y.isNotNull()).select(
+        "report_id",
+        F.col("year").cast("int"),
+        F.count(F.lit(1)).over(earlier).alias("train_years"),
+        # The line through the means of both coordinates: years are large and close together.
+        (F.avg(y).over(earlier) + F.regr_slope(y, x).over(earlier) * (x - F.avg(x).over(earlier))).alias("forecast"),
+        y.alias("actual"),
+        F.last(y).over(earlier).alias("previous"),
+    )
+    return tested.filter(F.col("train_years") >= 2).withColumns(
+        {"error": F.col("forecast") - F.col("actual"), "previous_error": F.col("previous") - F.col("actual")}
+    )
+
+
+def backtest_errors(tested: DataFrame) -> DataFrame:
+    """Mean squared and mean absolute error per report, of the trend and of repeating the previous year."""
+    return tested.groupBy("report_id").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.avg(F.pow("error", F.lit(2))).alias("mse"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg(F.pow("previous_error", F.lit(2))).alias("previous_mse"),
+        F.avg(F.abs("previous_error")).alias("previous_mae"),
+    )
+
+
 def forecast_residuals(forecast: DataFrame) -> DataFrame:
     return forecast.filter(F.col("actual").isNotNull() & F.col("fitted").isNotNull()).select(
         "report_id", "year", (F.col("actual") - F.col("fitted")).alias("residual")
@@ -405,7 +440,7 @@ def run_linear_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    yearly = yearly_mean_balance(current_monthly(spark, base_dir)).cache()
+    yearly = cut_lineage(yearly_mean_balance(current_monthly(spark, base_dir)))
     return trend_forecast(yearly, linear_trend(yearly))
 
 
@@ -425,6 +460,14 @@ def run_error_box_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return error_box_summary(_forecast(spark, base_dir))
 
 
+def run_forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecasts of every year from earlier years only, beside what happened; writes the errors per report too."""
+    out = new_run_dir(spark, "trade_backtest")
+    tested = write_table(forecast_backtest(yearly_mean_balance(current_monthly(spark, base_dir))), f"{out}/forecasts")
+    write_table(backtest_errors(tested), f"{out}/errors")
+    return tested
+
+
 def forecast_report(spark: SparkSession, base_dir: str, out_dir: str, horizon: int = 1) -> DataFrame:
     """Whole trade job from raw lines; writes every intermediate table under ``out_dir``."""
     load = load_monthly(spark, base_dir, out_dir)

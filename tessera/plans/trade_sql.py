@@ -169,3 +169,16 @@ last AS (SELECT report_id, max(year) AS last_year FROM yearly GROUP BY report_id
 SELECT l.report_id, CAST(l.last_year AS INTEGER) AS last_year, CAST(l.last_year + 1 AS INTEGER) AS forecast_year,
        t.intercept + t.slope * (l.last_year + 1) AS forecast, t.slope, t.intercept, e.mse, e.mae
 FROM last l JOIN trend t USING (report_id) LEFT JOIN errs e USING (report_id)"""
+
+#: Every year beside the line through the earlier years of its report, found by joining them.
+FORECAST_BACKTEST_SQL = f"""WITH {LABELLED_LINES_CTE},
+lines AS (
+  SELECT y.report_id, y.year, count(*) AS train_years, regr_slope(e.mean_balance, e.year - 2000) AS slope,
+         regr_intercept(e.mean_balance, e.year - 2000) AS intercept, arg_max(e.mean_balance, e.year) AS previous
+  FROM yearly y JOIN yearly e ON e.report_id = y.report_id AND e.year < y.year
+  GROUP BY y.report_id, y.year HAVING count(*) >= 2
+)
+SELECT report_id, CAST(year AS INTEGER) AS year, train_years, intercept + slope * (year - 2000) AS forecast,
+       mean_balance AS actual, previous, intercept + slope * (year - 2000) - mean_balance AS error,
+       previous - mean_balance AS previous_error
+FROM lines JOIN yearly USING (report_id, year)"""

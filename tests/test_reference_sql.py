@@ -2,7 +2,7 @@
 
 import pytest
 
-from tessera.plans import housing, trade
+from tessera.plans import housing, price_history, trade
 from tessera.plans.reference_sql import reference_sql
 from tessera.streaming import listing_snapshot
 
@@ -21,6 +21,7 @@ QUERIES = {
     "trade_trimmed_errors": trade.run_trimmed_errors,
     "trade_error_box_summary": trade.run_error_box_summary,
     "trade_forecast_report": trade.run_forecast_report,
+    "trade_forecast_backtest": trade.run_forecast_backtest,
     "listing_snapshot_upsert": housing.run_snapshot_upsert,
     "listing_snapshot_stream": listing_snapshot.run_snapshot_stream,
     "listing_floor_fields": housing.run_floor_fields,
@@ -35,11 +36,13 @@ QUERIES = {
     "listing_target_encoding": housing.run_target_encoding,
     "listing_room_knn_impute": housing.run_room_knn_impute,
     "listing_features": housing.run_listing_features,
+    "listing_price_history": price_history.run_price_history,
 }
 
 # Statistics computed in a different order can differ in the last few digits.
 TOLERANCE = {"trade_linear_trend": 1e-6, "trade_trend_forecast": 1e-6, "trade_forecast_errors": 1e-6,
-             "trade_trimmed_errors": 1e-6, "trade_error_box_summary": 1e-6, "trade_forecast_report": 1e-6}
+             "trade_trimmed_errors": 1e-6, "trade_error_box_summary": 1e-6, "trade_forecast_report": 1e-6,
+             "trade_forecast_backtest": 1e-6}
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
