@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.movie_fields import DETAILS_STRUCT
 from tessera.functions.text import remove_chars, to_double, to_int, to_long, trim_ws
+from tessera.plans.movies import CLEAN_COLUMNS, fill_metascores
 from tessera.runtime import new_run_dir
 from tessera.sources.html_cards import extract_cards
-from tessera.sources.readers import read_table, write_csv
+from tessera.sources.readers import read_csv, read_table, write_csv
 from tessera.sources.store import write_table
 
 # Catalog connection kinds that mark a movie as part of a series.
@@ -35,6 +37,10 @@ CARD_COLUMNS = [
     "description",
 ]
 
+#: The hand-over file; details hold JSON.
+HANDED_OVER = """page_id long, url string, pos int, name string, genre string, year int, runtime_minutes int, rating double,
+metascore double, votes long, description string, details string"""
+
 
 def latest_successful_fetch(pages: DataFrame) -> DataFrame:
     """Per url, the status-200 fetch with the latest time (larger page_id on a tie)."""
@@ -112,10 +118,46 @@ def collect_movies(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
         ).alias("details"),
     )
     table = write_table(table, f"{out_dir}/movies")
-    write_csv(table.select(*CARD_COLUMNS, F.to_json("details").alias("details")), f"{out_dir}/movies_csv")
+    hand_over(table, f"{out_dir}/movies_csv")
     return table
 
 
+def hand_over(movies: DataFrame, path: str) -> None:
+    """Write the movie table as CSV, its nested details as JSON text."""
+    write_csv(movies.withColumn("details", F.to_json("details")), path)
+
+
+def read_handed_over(spark: SparkSession, path: str) -> DataFrame:
+    """The movie table as it was before ``hand_over`` wrote it."""
+    return read_csv(spark, path, HANDED_OVER).withColumn("details", F.from_json("details", DETAILS_STRUCT))
+
+
+def clean_handed_over(movies: DataFrame) -> DataFrame:
+    """The movie table as complete, typed records ready for feature building, one per card.
+
+    Cards without a catalog match have no details and drop out.
+    """
+    rows = movies.select(
+        "page_id",
+        "pos",
+        "name",
+        trim_ws(F.col("genre")).alias("genre"),
+        F.col("year").alias("year_of_release"),
+        "runtime_minutes",
+        F.col("rating").alias("movie_rating"),
+        "metascore",
+        "votes",
+        trim_ws(F.col("description")).alias("description"),
+        "details.series",
+        "details.languages",
+        "details.cast_size",
+        "details.director",
+        F.when(F.col("details").isNotNull(), F.coalesce("details.storyline", F.lit(""))).alias("storyline"),
+    )
+    columns = ["page_id", "pos", *CLEAN_COLUMNS[1:]]
+    return fill_metascores(rows, ["page_id", "pos"]).select(*columns).dropna(subset=columns)
+
+
 def run_card_extraction(spark, base_dir):
     out = new_run_dir(spark, "movie_cards")
     return write_table(extract_movie_cards(read_table(spark, base_dir, "movie_pages")), f"{out}/cards")
@@ -129,3 +171,10 @@ def run_catalog_enrichment(spark, base_dir):
 
 def run_list_collect(spark, base_dir):
     return collect_movies(spark, base_dir, new_run_dir(spark, "movie_collect"))
+
+
+def run_csv_handover(spark, base_dir):
+    """Collect movies, hand them over as CSV, and clean what is read back."""
+    out = new_run_dir(spark, "movie_handover")
+    collect_movies(spark, base_dir, out)
+    return write_table(clean_handed_over(read_handed_over(spark, f"{out}/movies_csv")), f"{out}/records")

@@ -10,9 +10,10 @@ small table), then every movie's features come from one projection.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.movie_fields import split_members, unpack_details
@@ -23,9 +24,6 @@ from tessera.runtime import cut_lineage, new_run_dir
 from tessera.sources.readers import read_table
 from tessera.sources.store import write_table
 
-# Largest vocabulary turned into feature columns.
-MAX_VOCABULARY = 50_000
-
 NUMERIC_FLAGS = {
     "runtime_flag": "runtime_minutes",
     "metascore_flag": "metascore",
@@ -34,6 +32,7 @@ NUMERIC_FLAGS = {
     "cast_flag": "cast_size",
 }
 YEAR_THRESHOLD = 1995
+LANGUAGE_FEATURES = 9
 
 CLEAN_COLUMNS = [
     "movie_id",
@@ -66,6 +65,20 @@ def unpacked_details(records: DataFrame) -> DataFrame:
     return d.select("movie_id", "d.series", "d.languages", "d.cast_size", "d.director", "d.storyline")
 
 
+def fill_metascores(rows: DataFrame, order_by: list[str]) -> DataFrame:
+    """Missing scores: the mean of rows with the same votes and rating, else the nearest earlier score."""
+    means = (
+        rows.filter(F.col("metascore").isNotNull())
+        .dropna(subset=["votes", "movie_rating"])
+        .groupBy("votes", "movie_rating")
+        .agg(F.avg("metascore").alias("_m"))
+    )
+    filled = rows.join(means, ["votes", "movie_rating"], "left").withColumn(
+        "metascore", F.coalesce("metascore", "_m")
+    ).drop("_m")
+    return forward_fill(filled, ["metascore"], order_by=order_by)
+
+
 def clean_records(raw: DataFrame) -> DataFrame:
     """Typed records with filled metascores; only complete records are kept."""
     rows = distinct_records(raw)
@@ -81,17 +94,7 @@ def clean_records(raw: DataFrame) -> DataFrame:
         trim_ws(F.col("description")).alias("description"),
         unpack_details(F.col("details")).alias("d"),
     ).select("*", "d.series", "d.languages", "d.cast_size", "d.director", "d.storyline").drop("d")
-    means = (
-        d.filter(F.col("metascore").isNotNull())
-        .dropna(subset=["votes", "movie_rating"])
-        .groupBy("votes", "movie_rating")
-        .agg(F.avg("metascore").alias("_m"))
-    )
-    d = d.join(means, ["votes", "movie_rating"], "left").withColumn(
-        "metascore", F.coalesce("metascore", "_m")
-    ).drop("_m")
-    d = forward_fill(d, ["metascore"], order_by=["movie_id"])
-    d = d.withColumn("storyline", F.coalesce("storyline", F.lit("")))
+    d = fill_metascores(d, ["movie_id"]).withColumn("storyline", F.coalesce("storyline", F.lit("")))
     return d.select(*CLEAN_COLUMNS).dropna(subset=CLEAN_COLUMNS)
 
 
@@ -155,12 +158,13 @@ def genre_frequencies(clean: DataFrame, n: int | None = None) -> DataFrame:
     return out.filter(F.col("rank") <= n) if n is not None else out
 
 
-def language_frequencies(clean: DataFrame, n_features: int = 9) -> DataFrame:
+def language_counts(clean: DataFrame) -> DataFrame:
     langs = clean.select("movie_id", F.explode(F.array_distinct("languages")).alias("language"))
-    counts = langs.filter(F.col("language").isNotNull()).groupBy("language").agg(
-        F.count(F.lit(1)).alias("movies")
-    )
-    out = _ranked(counts, "language", "movies")
+    return langs.filter(F.col("language").isNotNull()).groupBy("language").agg(F.count(F.lit(1)).alias("movies"))
+
+
+def language_frequencies(clean: DataFrame, n_features: int = LANGUAGE_FEATURES) -> DataFrame:
+    out = _ranked(language_counts(clean), "language", "movies")
     return out.select("rank", "language", "movies", (F.col("rank") <= n_features).alias("is_feature"))
 
 
@@ -228,77 +232,83 @@ class Vocabularies:
     terms: list[str]
 
 
-def _collect_bounded(df: DataFrame, col: str, what: str) -> list:
-    rows = df.select(col).limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"{what} vocabulary exceeds {MAX_VOCABULARY} entries")
-    return [r[0] for r in rows]
-
-
 def fit_vocabularies(clean: DataFrame, terms: list[str]) -> Vocabularies:
-    genres = sorted(_collect_bounded(genre_vocabulary(clean), "genre", "genre"))
-    directors = _collect_bounded(top_directors(clean), "director", "director")
-    languages = _collect_bounded(
-        language_frequencies(clean).filter("is_feature"), "language", "language"
-    )
+    """The names that become features.  Each is one entry of every feature vector, so they are few next to the movies."""
+    genres = clean.select(F.explode(split_members(F.col("genre"))).alias("genre")).distinct()
+    languages = language_counts(clean).orderBy(F.desc("movies"), "language").limit(LANGUAGE_FEATURES)
     _, means = numeric_flags(clean)
-    return Vocabularies(genres, directors, languages, means, terms)
+    return Vocabularies(
+        sorted(r.genre for r in genres.collect()),
+        [r.director for r in top_directors(clean).orderBy("rank").collect()],
+        [r.language for r in languages.collect()],
+        means,
+        terms,
+    )
+
+
+def texts(values: list[str]) -> Column:
+    """An array column of fixed texts, as a single literal however many there are."""
+    return F.from_json(F.lit(json.dumps(values)), "array<string>")
+
 
+def membership_features(v: Vocabularies) -> dict[str, tuple[list[str], Column]]:
+    """By prefix: the names of its features and an array with a 0/1 value for each, in the same order.
 
-def feature_columns(v: Vocabularies) -> dict:
-    """Feature name -> 0/1 expression over a clean record joined to its keyword flag."""
+    Names are compared as values, never as column names, which Spark matches without case.
+    """
     genres = split_members(F.col("genre"))
-    cols = {
-        "year": F.when(F.col("year_of_release") < YEAR_THRESHOLD, 0).otherwise(1),
-        "runtime": F.when(F.col("runtime_minutes") <= F.lit(v.means["runtime_minutes"]), 0).otherwise(1),
-        "metascore": F.when(F.col("metascore") <= F.lit(v.means["metascore"]), 0).otherwise(1),
-        "rating": F.when(F.col("movie_rating") <= F.lit(v.means["movie_rating"]), 0).otherwise(1),
-        "votes": F.when(F.col("votes") <= F.lit(v.means["votes"]), 0).otherwise(1),
-        "cast_size": F.when(F.col("cast_size") <= F.lit(v.means["cast_size"]), 0).otherwise(1),
-        "series": F.col("series"),
-        "keyword": F.col("keyword_flag"),
+    tests = {
+        "director:": (v.directors, lambda name: F.col("director") == name),
+        "genre:": (v.genres, lambda name: F.array_contains(genres, name)),
+        "language:": (v.languages, lambda name: F.array_contains(F.col("languages"), name)),
     }
-    for g in v.genres:
-        cols[f"genre:{g}"] = F.array_contains(genres, g)
-    for d in v.directors:
-        cols[f"director:{d}"] = F.col("director") == F.lit(d)
-    for lang in v.languages:
-        cols[f"language:{lang}"] = F.array_contains(F.col("languages"), lang)
-    return {k: c.cast("int") for k, c in cols.items()}
+    return {
+        prefix: ([prefix + n for n in sorted(names)], F.transform(texts(sorted(names)), test).cast("array<int>"))
+        for prefix, (names, test) in tests.items()
+    }
+
+
+def scalar_features(v: Vocabularies) -> dict[str, tuple[list[str], Column]]:
+    """The single features, in the form of ``membership_features``, over a clean record joined to its keyword flag."""
+    above = {"runtime": "runtime_minutes", "metascore": "metascore", "rating": "movie_rating", "votes": "votes",
+             "cast_size": "cast_size"}
+    cols = {name: F.when(F.col(c) <= F.lit(v.means[c]), 0).otherwise(1) for name, c in above.items()}
+    cols["year"] = F.when(F.col("year_of_release") < YEAR_THRESHOLD, 0).otherwise(1)
+    cols |= {"series": F.col("series"), "keyword": F.col("keyword_flag")}
+    return {name: ([name], F.array(c.cast("int"))) for name, c in cols.items()}
 
 
-def multi_hot_columns(v: Vocabularies) -> list[str]:
-    return [f"genre:{g}" for g in v.genres] + [f"director:{d}" for d in v.directors] + [
-        f"language:{x}" for x in v.languages
-    ]
+def feature_vectors(rows: DataFrame, features: dict[str, tuple[list[str], Column]]) -> tuple[list[str], DataFrame]:
+    """Feature names in order, and ``movie_id, x`` with a 0/1 value for each of them."""
+    ordered = [features[k] for k in sorted(features)]
+    return [n for names, _ in ordered for n in names], rows.select("movie_id", F.concat(*[x for _, x in ordered]).alias("x"))
 
 
-def to_long(wide: DataFrame, names: list[str]) -> DataFrame:
-    """(movie_id, feature, value) rows from a wide 0/1 table."""
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").alias("value")) for n in names])
-    return wide.select("movie_id", F.explode(pairs).alias("p")).select("movie_id", "p.feature", "p.value")
+def to_long(items: DataFrame, names: list[str]) -> DataFrame:
+    """(movie_id, feature, value) rows from feature vectors."""
+    pairs = F.arrays_zip(texts(names).alias("feature"), F.col("x").alias("value"))
+    return items.select("movie_id", F.explode(pairs).alias("p")).select(
+        "movie_id", F.col("p.feature").alias("feature"), F.col("p.value").cast("int").alias("value"))
 
 
 @dataclass
 class ItemFeatures:
-    wide: DataFrame
+    items: DataFrame  # movie_id, x (0/1 values in the order of names)
     names: list[str]
     vocab: Vocabularies
     clean: DataFrame
 
 
 def item_features(spark: SparkSession, base_dir: str) -> ItemFeatures:
-    """Fit vocabularies and build the wide 0/1 feature table (one column per feature)."""
+    """Fit vocabularies and build every movie's 0/1 feature vector."""
     raw = read_table(spark, base_dir, "movie_records")
     lexicon = read_table(spark, base_dir, "lemma_lexicon")
     clean = cut_lineage(clean_records(raw))
     story = storyline_features(raw, lexicon)
     vocab = fit_vocabularies(clean, story.terms)
-    cols = feature_columns(vocab)
-    names = sorted(cols)
     rows = clean.join(story.flags, "movie_id", "left")
-    wide = rows.select("movie_id", *[cols[n].alias(n) for n in names])
-    return ItemFeatures(cut_lineage(wide), names, vocab, clean)
+    names, items = feature_vectors(rows, membership_features(vocab) | scalar_features(vocab))
+    return ItemFeatures(cut_lineage(items), names, vocab, clean)
 
 
 # ---------------------------------------------------------------- queries
@@ -371,17 +381,14 @@ def run_numeric_binarize(spark, base_dir):
 
 def run_multi_hot(spark, base_dir):
     clean = cut_lineage(_clean(spark, base_dir))
-    vocab = fit_vocabularies(clean, [])
-    cols = feature_columns(vocab)
-    names = multi_hot_columns(vocab)
-    wide = clean.select("movie_id", *[cols[n].alias(n) for n in names])
-    return to_long(wide, names)
+    names, items = feature_vectors(clean, membership_features(fit_vocabularies(clean, [])))
+    return to_long(items, names)
 
 
 def run_item_features(spark, base_dir):
     out = new_run_dir(spark, "movie_features")
     items = item_features(spark, base_dir)
-    long = write_table(to_long(items.wide, items.names), f"{out}/item_features")
+    long = write_table(to_long(items.items, items.names), f"{out}/item_features")
     v = items.vocab
     vocab_rows = (
         [("genre", g) for g in v.genres]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.sources.schemas import SCHEMAS
 
@@ -40,19 +42,28 @@ def _is_single_file(spark: SparkSession, path: str) -> bool:
     return len(files) == 1 and files[0].path.rstrip("/").endswith(path.rstrip("/").split("/")[-1])
 
 
-#: Written and read alike: quotes doubled, line breaks and outer white space kept, null written as \N and so apart from
-#: empty text.
+#: Written and read alike: quotes doubled, line breaks and outer white space kept, null written as \N.
 CSV_OPTIONS = {
-    "header": "true", "encoding": "UTF-8", "escape": '"', "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N",
+    "header": "true", "encoding": "UTF-8", "escape": '"', "multiLine": "true", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "maxCharsPerColumn": "-1",
 }
 
 
+def _texts(df: DataFrame, change) -> DataFrame:
+    texts = {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    return df.select(*[change(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files that ``read_csv`` turns back into the same rows."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
+    """Write ``df`` as CSV files that ``read_csv`` turns back into the same rows.
+
+    A text that begins with a backslash gets a second one, so that none is taken for null.
+    """
+    kept = _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+    kept.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read CSV files with a declared schema; columns are matched by position."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    """Read the CSV files of ``write_csv`` with a declared schema; columns are matched by position."""
+    rows = spark.read.schema(schema).options(**CSV_OPTIONS, emptyValue="").csv(path)
+    return _texts(rows, lambda c: F.when(c.startswith("\\\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c))
