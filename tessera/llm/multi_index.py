@@ -163,17 +163,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, recall
     rows of their own, each a query and a candidate for the others.  A query
     with fewer than k other rows gets them all.
 
-    Codebooks are fitted on at most ``sample_rows`` rows, and the number of rows
+    Codebooks are fitted on about ``sample_rows`` rows, never on twice as many, and the number of rows
     to visit on ``probes`` of them; all rows are indexed.
     """
     spark = vectors.sparkSession
     ship_package(spark)
     usable = usable_vectors(vectors, id_col, vector_col)
-    sample = usable.orderBy(F.xxhash64("id"), "id", "vec").limit(sample_rows).toArrow()
-    if not sample.num_rows:
+    total = usable.count()
+    if not total:
         return spark.createDataFrame([], "query_id long, rank int, id long, distance double")
+    # By hash, not by order: sorting would send as many vectors to the driver from every partition.
+    chance = F.pmod(F.xxhash64("id", "vec"), F.lit(1 << 30)) < int((1 << 30) * max(sample_rows, 1) / total)
+    sample = usable.filter(chance).limit(2 * sample_rows).toArrow()
+    if not sample.num_rows:
+        sample = usable.limit(sample_rows).toArrow()
     known = _matrix(sample["vec"].combine_chunks())
-    total = usable.count()
     size = max(1, min(MOST_CENTROIDS, round((total / CELL_ROWS) ** 0.5)))
     cut = (known.shape[1] + 1) // 2
     index = MultiIndex(codebook(known[:, :cut], size), codebook(known[:, cut:], size) if known.shape[1] > cut else np.zeros((1, 0)))

@@ -154,12 +154,14 @@ def near_words(words: DataFrame, leaf_words: int = LEAF_WORDS, sample_words: int
     """``word, near, near_n`` for all pairs of ``words`` (``word, n``) one edit apart, in both directions.
 
     Words consist of a-z and U+00C0 to U+00FF and are distinct.  The trees are
-    fitted on at most ``sample_words`` of them.
+    fitted on about ``sample_words`` of them, or all if there are fewer.
     """
     spark = words.sparkSession
     ship_package(spark)
     total = words.count()
-    sample = [r.word for r in words.select("word").orderBy(F.xxhash64("word")).limit(sample_words).collect()]
+    # By hash, not by order: sorting would send as many words to the driver from every partition.
+    chance = F.pmod(F.xxhash64("word"), F.lit(1 << 30)) < int((1 << 30) * sample_words / max(total, 1))
+    sample = [r.word for r in words.select("word").filter(chance).collect()]
     leaf_size = max(SAMPLE_IN_LEAF, math.ceil(leaf_words * len(sample) / max(total, 1)))
     by_length: dict[int, list[str]] = {}
     for word in sample:
