@@ -13,10 +13,10 @@ All of it is DataFrame and SQL functions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ordered import row_index
+from tessera.runtime import shuffle_partitions
 
 #: Common words of English, German, French and Spanish.
 ANCHORS = """a an and are as at be by for from in is it of on or that the this to was with
@@ -24,6 +24,8 @@ das der des die ein eine für im ist mit nicht und von zu den auf
 dans de du elle en est et la le les pour qui que sur un une des
 como con del el es las los no para por se su al lo""".split()
 KEPT = 128
+#: Rows sampled for each range of ids.
+SAMPLED = 50
 #: A spot covers two words, at least half of so many.
 COVERED = 4
 
@@ -62,37 +64,49 @@ def likeness(a: Column, b: Column) -> Column:
     return both / (F.size(a) + F.size(b) - both)
 
 
-def followers(docs: DataFrame) -> DataFrame:
-    """Which document follows which: keys ``id, h`` and ``next_id, next_h`` by ascending id, the last one before the first.
+def in_order(rows: DataFrame, slots: int) -> DataFrame:
+    """``rows`` with ``slot`` and ``guest``: ranges of ascending ``id, h``, each with the first row after it as a guest.
 
-    ``docs`` has ``id`` and ``h``, a hash of the text.  Repeated rows count as one document.
+    So every row finds the next one in its own slot; the last slot's guest is
+    the very first row.  Slots are bounded by a sample, and only a row for each
+    slot passes through the driver.
     """
-    order = row_index(docs.select("id", "h", "quarter").distinct(), ["id", "h"], "at")
-    n = F.lit(max(1, order.count()))
-    after = order.select(F.col("id").alias("next_id"), F.col("h").alias("next_h"), ((F.col("at") + n - 1) % n).alias("at"))
-    return order.join(after, "at").drop("at")
+    of_id = rows.schema["id"].dataType.simpleString()
+    key = F.struct("id", "h")
+    total = max(1, rows.count())
+    chance = F.pmod(F.xxhash64("h", "id"), F.lit(1 << 30)) < int((1 << 30) * SAMPLED * slots / total)
+    sample = rows.select(key.alias("key")).filter(chance).groupBy("key").count().orderBy("key").select(F.to_json("key").alias("key")).collect()
+    bounds = [sample[i * len(sample) // slots]["key"] for i in range(1, slots)] if sample else []
+    ends = F.from_json(F.lit(f"[{','.join(bounds)}]"), f"array<struct<id: {of_id}, h: bigint>>")
+    placed = rows.withColumn("slot", F.size(F.filter(ends, lambda end: end <= key)))
+    firsts = placed.groupBy("slot").agg(F.min(key).alias("first")).orderBy("slot").collect()
+    guests = [(r["first"]["id"], r["first"]["h"], firsts[i - 1]["slot"]) for i, r in enumerate(firsts)]
+    to = F.broadcast(rows.sparkSession.createDataFrame(guests, f"first_id {of_id}, first_h long, before int"))
+    spots = F.array_compact(F.array(
+        F.struct("slot", F.lit(0).alias("guest")), F.when(
+            F.col("before").isNotNull(), F.struct(F.col("before").alias("slot"), F.lit(1).alias("guest")))))
+    return placed.join(to, F.col("id").eqNullSafe(F.col("first_id")) & (F.col("h") == F.col("first_h")), "left").select(
+        *rows.columns, F.inline(spots).alias("slot", "guest"))
 
 
 def compare_edited(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text, an edited copy of it, and compare both, and the text with its follower.
 
     The edited copy ends in the beginning of the next document instead of its
-    own last quarter.  Null texts count as empty.  Repeated rows get a result
-    each, as one document.
+    own last quarter.  Null texts count as empty.  Rows without an id come
+    first; rows that share one, repeated rows too, follow one another.
+
+    Texts travel once, to a range of ids.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("h", F.xxhash64("text"))
-    size = F.char_length("text")
-    pairs = followers(rows.withColumn("quarter", F.floor(size / 4).cast("int")))
-    # Only the part that is pasted travels, with the follower's summary.
-    pasted = with_summary(rows.join(
-        pairs.select(F.col("id").alias("to_id"), F.col("h").alias("to_h"), "quarter", "next_id", "next_h"),
-        F.col("id").eqNullSafe(F.col("next_id")) & (F.col("h") == F.col("next_h"))),
-        "text", "after").select("to_id", "to_h", F.expr("left(text, quarter)").alias("head"), "after").dropDuplicates(
-        ["to_id", "to_h"])
-    whole = rows.join(pasted, F.col("id").eqNullSafe(F.col("to_id")) & (F.col("h") == F.col("to_h")))
-    edited = F.concat(F.expr("left(text, char_length(text) - cast(floor(char_length(text) / 4) as int))"), F.col("head"))
-    both = with_summary(with_summary(whole.withColumn("edited", edited), "text", "own"), "edited", "changed")
+    order = Window.partitionBy("slot").orderBy("guest", "id", "h")
+    quarter = F.floor(F.char_length("text") / 4).cast("int")
+    placed = in_order(rows, 4 * shuffle_partitions(docs.sparkSession)).select(
+        "*", F.left(F.lead("text").over(order), quarter).alias("head"))
+    whole = with_summary(placed, "text", "own").select("*", F.lead("own").over(order).alias("after")).filter("guest = 0")
+    edited = F.concat(F.left("text", F.char_length("text") - quarter), "head")
+    both = with_summary(whole.withColumn("edited", edited), "edited", "changed")
     return both.select(
         "id", F.char_length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
