@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -35,9 +36,9 @@ STRETCH = 256
 COMMON = 1 << 20
 #: A pair of ids is one number: the first id, then so many bits for the second.
 SECOND_BITS = 20
-CHUNKS_KEPT = 300_000
+CHUNKS_KEPT = 500_000
 TEXTS_AT_ONCE = 250
-_LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+_LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")  # begins with the space, which is quick to search for
 
 
 def byte_level_tokens(pieces: list[str]) -> list[bytes]:
@@ -63,17 +64,18 @@ class Encoder:
     def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]) -> None:
         self.encode, self.tokens = encode, tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
-        self.known: dict[str, np.ndarray | None] = {}
+        self.known: dict[str, bytes | None] = {}
 
     def learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self.known]
+        tokens = self.tokens
         for chunk, ids in zip(new, self.encode(new) if new else [], strict=True):
-            same = b"".join([self.tokens[i] for i in ids]) == b" " + chunk.encode()
-            self.known[chunk] = np.array(ids, np.int64) if same else None
+            same = b"".join([tokens[i] for i in ids]) == b" " + chunk.encode()
+            self.known[chunk] = array("i", ids).tobytes() if same else None
 
     def ids(self, chunks: list[str]) -> np.ndarray | None:
-        parts = [self.known[c] for c in chunks]
-        return None if any(p is None for p in parts) else np.concatenate(parts)
+        parts = list(map(self.known.__getitem__, chunks))
+        return None if None in parts else np.frombuffer(b"".join(parts), np.int32).astype(np.int64)
 
 
 def load_encoders(folder: str) -> tuple[Encoder, Encoder]:
@@ -95,8 +97,8 @@ def load_encoders(folder: str) -> tuple[Encoder, Encoder]:
 
 def chunks_of(text: str) -> list[str]:
     """The text cut at every single space between two other characters."""
-    chunks = text.split(" ")
-    return chunks if all(c and not c[0].isspace() and not c[-1].isspace() for c in chunks) else _LONE_SPACE.split(text)
+    chunks = text.split()
+    return chunks if " ".join(chunks) == text else _LONE_SPACE.split(text)
 
 
 @dataclass
