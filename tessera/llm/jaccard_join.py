@@ -34,13 +34,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_workers import prepare_text_workers
+from tessera.llm.text_workers import by_size, prepare_text_workers
 from tessera.operators.clustering import min_label_components
 from tessera.runtime import cut_lineage, shuffle_partitions
 
 CELLS = 1 << 21
 RARE = 32
 MEMBERS_AT_ONCE = 64
+TABLES_AT_ONCE = 16
 SMALL = 2_000_000
 _BASE = 0x9E3779B97F4A7C15 | 1
 _LETTERS = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -88,15 +89,24 @@ def _count_cells(texts: DataFrame, words: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
+        for batch in by_size(batches):
             sets = [shingles(t, words) for t in batch.column(0).to_pylist()]
             if sets:
                 total += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         yield pa.RecordBatch.from_pydict({"cells": [_pack(total)]})
 
-    tables = texts.mapInArrow(count, "cells binary").rdd.map(lambda r: bytes(r[0]))
-    depth = 2 + int(np.log(max(1, tables.getNumPartitions())) / np.log(16))
-    return _unpack(tables.treeReduce(lambda a, b: _pack(_unpack(a) + _unpack(b)), depth))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0):
+                total += _unpack(packed.as_py())
+        yield pa.RecordBatch.from_pydict({"cells": [_pack(total)]})
+
+    tables, parts = texts.mapInArrow(count, "cells binary"), max(2, shuffle_partitions(texts.sparkSession))
+    while parts > 1:
+        parts = -(-parts // TABLES_AT_ONCE)
+        tables = tables.repartition(parts).mapInArrow(add, "cells binary")
+    return sum((_unpack(r["cells"]) for r in tables.collect()), np.zeros(CELLS, np.int64))  # one row
 
 
 def _pack(table: np.ndarray) -> bytes:
@@ -189,17 +199,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     classes = spark.sparkContext.broadcast(frequency_classes(_count_cells(texts.select("text"), words)))  # two bytes a cell
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                sets = [shingles(t, words) for t in part.column(1).to_pylist()]
-                indexed = [index_entries(s, *classes.value, percent) for s in sets]
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                    pa.array([rare for rare, _ in indexed], pa.int64()),
-                    pa.array([entries.view(np.int64) for _, entries in indexed], pa.list_(pa.int64())),
-                ], names=["id", "h", "n", "digest", "rare", "entries"])
+        for part in by_size(batches):
+            sets = [shingles(t, words) for t in part.column(1).to_pylist()]
+            indexed = [index_entries(s, *classes.value, percent) for s in sets]
+            yield pa.RecordBatch.from_arrays([
+                part.column(0), part.column(2), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
+                pa.array([rare for rare, _ in indexed], pa.int64()),
+                pa.array([entries.view(np.int64) for _, entries in indexed], pa.list_(pa.int64())),
+            ], names=["id", "h", "n", "digest", "rare", "entries"])
 
     described = cut_lineage(texts.mapInArrow(describe, "id long, h long, n long, digest binary, rare long, entries array<long>"))
     distinct = cut_lineage(described.filter("digest is not null and id is not null").groupBy("digest").agg(

@@ -26,8 +26,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_workers import prepare_text_workers
-from tessera.runtime import cut_lineage
+from tessera.llm.text_workers import by_size, prepare_text_workers
+from tessera.runtime import cut_lineage, new_run_dir
+from tessera.sources.store import write_table
 
 ORDER = 5
 REPEAT_MARK = "\x01"
@@ -93,7 +94,7 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     prepare_text_workers(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches):
             found = ngrams(batch.column(0).to_pylist())
             half = np.repeat(batch.column(1).to_numpy(), found.sizes)
             counts = [np.bincount(i, minlength=len(found.distinct)).astype(np.int64)
@@ -105,6 +106,11 @@ def count_ngrams(texts: DataFrame) -> DataFrame:
     return counted.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("n", "first", "second")])
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """The table as Parquet files in the session's shared folder, which take far less room than a checkpoint."""
+    return write_table(table, new_run_dir(table.sparkSession, "kneser_ney"))
+
+
 def discounts(n1: int, n2: int, n3: int, n4: int) -> list[float]:
     """What is taken off n-grams seen 0, 1, 2, and 3 or more times, from how many are seen 1 to 4 times."""
     n1, n2, n3, n4 = (max(1, n) for n in (n1, n2, n3, n4))
@@ -121,32 +127,35 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
     same.  Characters that a model's text lacks share the place of one more
     character.
     """
-    counts = cut_lineage(counts)
+    counts = _written(counts)
+    models = range(3)
+    first, second = counts.agg(F.sum("first"), F.sum("second")).first()
     both = F.col("first") + F.col("second")
-    halves = all(counts.agg(F.sum("first"), F.sum("second")).first())
-    seen = F.array(both, F.col("second"), F.col("first")) if halves else F.array(both, both, both)
-    levels = [cut_lineage(counts.select("gram", F.posexplode(seen).alias("model", "seen")))]
+    seen = (both, F.col("second"), F.col("first")) if first and second else (both, both, both)
+    levels = [counts.select("gram", "n", *[seen[m].alias(f"seen{m}") for m in models])]
     for size in range(ORDER - 1, 0, -1):  # lower orders count in how many contexts an n-gram occurs
-        levels.append(cut_lineage(levels[-1].groupBy("model", F.right("gram", F.lit(size)).alias("gram")).agg(
-            F.count_if(F.col("seen") > 0).alias("seen"))))
-    known = levels[-1].groupBy("model").agg((1 / (F.count_if(F.col("seen") > 0) + 1)).alias("lower"))
+        levels.append(_written(levels[-1].groupBy(F.right("gram", F.lit(size)).alias("gram")).agg(
+            *[F.count_if(F.col(f"seen{m}") > 0).alias(f"seen{m}") for m in models])))
+    known = levels[-1].agg(*[F.count_if(F.col(f"seen{m}") > 0) for m in models]).first()
     lower = None
     for size, level in enumerate(reversed(levels), 1):
-        few = level.groupBy("model").agg(*[F.count_if(F.col("seen") == i) for i in (1, 2, 3, 4)]).collect()
-        steps = F.create_map(*[F.lit(x) for model, *n in few for i, off in enumerate(discounts(*n)) for x in (4 * model + i, off)])
-        off = steps[4 * F.col("model") + F.least("seen", F.lit(3)).cast("int")] if few else F.lit(0.0)
-        parts = level.withColumn("context", F.left("gram", F.lit(size - 1))).withColumn("off", off)
-        contexts = parts.groupBy("model", "context").agg(F.sum("seen").alias("total"), F.sum("off").alias("spared"))
-        rows = parts.join(contexts, ["model", "context"]).withColumn("shorter", F.right("gram", F.lit(size - 1)))
+        few = level.agg(*[F.count_if(F.col(f"seen{m}") == i) for m in models for i in (1, 2, 3, 4)]).first()
+        off = [F.get(F.array(*map(F.lit, discounts(*few[4 * m:4 * m + 4]))), F.least(f"seen{m}", F.lit(3)).cast("int")) for m in models]
+        parts = level.withColumn("context", F.left("gram", F.lit(size - 1)))
+        contexts = parts.groupBy("context").agg(
+            *[F.sum(f"seen{m}").alias(f"total{m}") for m in models], *[F.sum(off[m]).alias(f"spared{m}") for m in models])
+        rows = parts.join(contexts, "context").withColumn("shorter", F.right("gram", F.lit(size - 1)))
         if lower is None:
-            rows = rows.join(F.broadcast(known), "model")  # three rows
+            rows = rows.withColumns({f"lower{m}": F.lit(1 / (known[m] + 1)) for m in models})
         else:
-            rows = rows.join(lower.select("model", F.col("gram").alias("shorter"), F.col("p").alias("lower")), ["model", "shorter"])
-        times = F.greatest("total", F.lit(1))
-        spared = F.when(F.col("total") > 0, F.greatest(F.col("spared") / times, F.lit(1e-9))).otherwise(1.0)
-        lower = rows.withColumn("p", (F.col("seen") - F.col("off")) / times + spared * F.col("lower"))
-    logp = F.array(*[F.max(F.when(F.col("model") == m, F.log("p"))) for m in range(3)])
-    return lower.groupBy("gram").agg(logp.alias("logp")).join(counts.select("gram", "n"), "gram")
+            rows = rows.join(lower.select(F.col("gram").alias("shorter"), *[F.col(f"p{m}").alias(f"lower{m}") for m in models]), "shorter")
+        p = []
+        for m in models:
+            times = F.greatest(f"total{m}", F.lit(1))
+            spared = F.when(F.col(f"total{m}") > 0, F.greatest(F.col(f"spared{m}") / times, F.lit(1e-9))).otherwise(1.0)
+            p.append((F.col(f"seen{m}") - off[m]) / times + spared * F.col(f"lower{m}"))
+        lower = rows.select("gram", *(["n"] if size == ORDER else []), *[p[m].alias(f"p{m}") for m in models])
+    return lower.select("gram", "n", F.array(*[F.log(f"p{m}") for m in models]).alias("logp"))
 
 
 def common_part(table: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +186,7 @@ def with_perplexity(texts: DataFrame, table: DataFrame, common: int = COMMON) ->
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, logp = shared.value
-        for batch in batches:
+        for batch in by_size(batches):
             found = ngrams(batch.column("text").to_pylist())
             place = np.minimum(np.searchsorted(keys, found.distinct), len(keys) - 1)
             hit = keys[place] == found.distinct
@@ -194,7 +203,7 @@ def with_perplexity(texts: DataFrame, table: DataFrame, common: int = COMMON) ->
                 [*batch.schema.names[:-1], "size", "total", "rest"])
 
     rows = texts.select(F.monotonically_increasing_id().alias("row"), "key", "lang", "half", "text")
-    scored = cut_lineage(rows.mapInArrow(
+    scored = _written(rows.mapInArrow(
         score, "row long, key long, lang string, half int, size long, total double, "
         "rest array<struct<gram: string, times: long>>"))
     rest = scored.select("row", "half", F.inline("rest")).join(table.select("gram", "logp"), "gram").groupBy("row").agg(
@@ -205,8 +214,7 @@ def with_perplexity(texts: DataFrame, table: DataFrame, common: int = COMMON) ->
 
 
 def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, margin: float = 1.05,
-            id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-            small: int = 2_000_000) -> DataFrame:
+            id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with ``perplexity``, ``threshold`` and ``keep`` for every row.
 
     The threshold is ``margin`` times the given quantile of the trusted texts'
@@ -215,14 +223,13 @@ def quality(docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.995, ma
     Without any trusted text there is no threshold and all texts with words stay.
     Columns that already have one of the three names are replaced.
     """
-    ids = cut_lineage(trusted_ids.select(F.col(id_col).alias("_id")).dropna().distinct()).withColumn("trusted", F.lit(True))
-    chosen = F.broadcast(ids) if ids.count() <= small else ids  # more ids than that are joined by shuffling
+    ids = _written(trusted_ids.select(F.col(id_col).alias("_id")).dropna().distinct()).withColumn("trusted", F.lit(True))
     key = F.xxhash64(F.col(id_col), F.lit(0), F.col(text_col))  # of id and text, so that copies of a text spread
     texts = docs.select(F.col(id_col).alias("_id"), key.alias("key"), F.col(lang_col).cast("string").alias("lang"),
-                        F.col(text_col).cast("string").alias("text")).join(chosen, "_id", "left").withColumn(
+                        F.col(text_col).cast("string").alias("text")).join(ids, "_id", "left").withColumn(
                             "half", F.when(F.col("trusted"), F.pmod(F.xxhash64("text"), F.lit(2)) + 1).otherwise(0).cast("int"))
-    table = cut_lineage(log_probabilities(count_ngrams(texts)))
-    scored = cut_lineage(with_perplexity(texts, table))
+    table = _written(log_probabilities(count_ngrams(texts)))
+    scored = _written(with_perplexity(texts, table))
     known = scored.filter("half > 0")
     limit: Column = F.percentile_approx("perplexity", quantile, 10_000) * margin
     overall = known.agg(limit.alias("limit")).first()["limit"]

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -193,18 +195,27 @@ def fit(toxic: list[str], ordinary: list[str], odds: float | None = None) -> Tox
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500, max_ordinary: int = 4000,
                   id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """Fit on a bounded sample of labelled documents (lowest hashes first); class odds come from all labels."""
+    """Fit on a bounded sample of labelled documents (lowest hashes first); class odds come from all labels.
+
+    The sample is gathered and fitted in one task; only the model reaches the driver.
+    """
+    prepare_text_workers(docs.sparkSession)
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_toxic")).dropna()
     counts = {r["_toxic"]: r["count"] for r in known.groupBy("_toxic").count().collect()}
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropna()
-    texts: dict[int, list[str]] = {1: [], 0: []}
+    odds = counts[1] / counts[0] if counts.get(1) and counts.get(0) else None
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).dropna()
     chosen = [known.filter(F.col("_toxic") == value).orderBy(F.xxhash64("_id")).limit(most)
               for value, most in ((1, max_toxic), (0, max_ordinary))]
-    sample = rows.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "_id")
-    for r in sorted(sample.collect()):
-        texts[r["_toxic"]].append(r["_text"])
-    odds = counts[1] / counts[0] if counts.get(1) and counts.get(0) else None
-    return fit(texts[1], texts[0], odds)
+    sample = rows.join(F.broadcast(chosen[0].union(chosen[1]).distinct()), "_id").select("_id", "_toxic", "_text")
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts: dict[int, list[str]] = {1: [], 0: []}
+        for _, toxic, text in sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)):
+            texts[toxic].append(text)
+        yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(fit(texts[1], texts[0], odds))]})
+
+    fitted = sample.repartition(1).mapInArrow(fit_sample, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit([], [])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",

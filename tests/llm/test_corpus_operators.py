@@ -23,6 +23,7 @@ from tessera.llm import (
     toxicity,
     trie_bpe,
 )
+from tessera.runtime import cut_lineage
 
 DOCS = "doc_id long, text string, lang string, source string, size string"
 ODD = [None, "", " ", "a  b", "x \n y", "it's a<|endoftext|> b", "éñ \U0001f642", "don't", "word " * 3000, "tab\t\tx "]
@@ -272,7 +273,7 @@ def test_perplexity_is_the_same_however_few_ngrams_are_broadcast(spark):
     rng = random.Random(10)
     texts = spark.createDataFrame([(i, "en", i % 3, prose(rng, 40)) for i in range(20)] + [(20, "en", 0, None)],
                                   "key long, lang string, half int, text string")
-    table = kneser_ney.log_probabilities(kneser_ney.count_ngrams(texts)).localCheckpoint()
+    table = cut_lineage(kneser_ney.log_probabilities(kneser_ney.count_ngrams(texts)))
     all_, some, none = ([r["perplexity"] for r in kneser_ney.with_perplexity(texts, table, n).orderBy("key").collect()]
                         for n in (1 << 20, 200, 0))
     assert all_[-1] is some[-1] is none[-1] is None
