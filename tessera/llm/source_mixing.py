@@ -104,6 +104,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     step = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STEPS])
     start = F.pmod(F.xxhash64("number", "turn", F.lit(seed)), F.col("blocks"))
     slots = (numbered.filter("count > 0")
+             .repartition("number", "shard")  # the window above left each source to one task
              .withColumn("slot", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)))
              .withColumn("turn", turn).filter(F.col("turn") < most)
              .withColumn("block", (F.col("slot") % F.col("blocks") * step + start) % F.col("blocks"))
