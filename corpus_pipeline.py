@@ -28,21 +28,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model, score_col="_toxicity").filter("_toxicity < 0.5").select(docs.columns)
 
 
+def with_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``, a hash of id and text: documents without an id, or with the same one, are told apart."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", F.lit(0), "text"))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; rows that repeat it go too."""
-    groups = jaccard_join.near_duplicates(docs, words=5, percent=80)
-    kept = groups.filter("id = component_id").select(F.col("id").alias("doc_id")).distinct()
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    return docs.join(kept, "doc_id", "left_semi").withColumn("_row", first).filter("_row = 1").select(docs.columns)
+    """One document of every group of near copies; rows that repeat it go too."""
+    keyed = with_key(docs)
+    groups = jaccard_join.near_duplicates(keyed, words=5, percent=80, id_col="_key")
+    kept = groups.filter("id = component_id").select(F.col("id").alias("_key")).distinct()
+    first = F.row_number().over(Window.partitionBy("_key").orderBy("doc_id"))
+    return keyed.join(kept, "_key", "left_semi").withColumn("_row", first).filter("_row = 1").select(docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, each as often as the mix takes its words; a hash of the id decides on the fraction left over."""
-    _, mix = source_mixing.mix_sources(docs)
+    """Whole documents, each as often as the mix takes its words; a hash decides on the fraction left over.
+
+    Documents without words take no part.
+    """
+    keyed = with_key(docs)
+    _, mix = source_mixing.mix_sources(keyed, id_col="_key")
     chance = F.pmod(F.xxhash64("id", F.lit("copies")), F.lit(1 << 30)) / F.lit(1 << 30)
-    copies = mix.filter("taken > 0").select(
-        F.col("id").alias("doc_id"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))
-    return docs.join(copies.filter("_copies > 0"), "doc_id").withColumn(
+    copies = mix.filter("taken > 0").dropDuplicates(["id"]).select(
+        F.col("id").alias("_key"), F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_copies"))
+    return keyed.join(copies.filter("_copies > 0"), "_key").withColumn(
         "_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
