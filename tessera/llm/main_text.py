@@ -4,7 +4,8 @@ A page is cut into text blocks.  A small classifier (element names, class and id
 words, link share, length) prices each block: what it costs to call it
 boilerplate, or to call it content.  Neighbouring blocks are tied to each other,
 stronger the closer they stand in the DOM.  The minimum cut of that graph is the
-cheapest labelling of the page as a whole.
+cheapest labelling of the page as a whole: a line of links between two paragraphs
+stays with them, and a stray word between two link lists goes with those.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ AROUND = frozenset("""ad ads advert advertisement advertising adverts alert aler
 comments complementary consent contentinfo cookie cookies discussion disqus feedback footer form gdpr login menu menubar modal
 nav navbar navigation newsletter notice notification pager pagination popup promo promoted promotion recommended related replies
 reply respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split())
-#: Words that name the main text; with one of these, a word above says nothing.
+#: Words that name the main text.  The last known word of a name decides: "post-comments" are comments.
 INSIDE = frozenset("article content entry main post story text".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: Elements that may stand in a head; any other start tag ends a head without an end tag.
@@ -42,13 +43,16 @@ IN_HEAD = frozenset("base link meta noscript script style template title".split(
 #: Start tags that end an open element of these names, whose end tags may be left out.
 ENDED_BY = {"p": ("p",), "li": ("li",), "option": ("option",), "optgroup": ("option", "optgroup")}
 AROUND_COST, INSIDE_GAIN = 8.0, 4.0
+#: What it costs to label two blocks differently, were no element between them.
+TIE = 3.0
 
 
 @dataclass
 class Block:
-    """Text of one block, the ids of the elements around it, and what they say (positive: content)."""
+    """Text of one block, where it stands, and what the elements around it say (positive: content)."""
 
-    path: tuple[int, ...]
+    parent: int  # the element around the block's own one
+    apart: int  # elements to leave and enter on the way from the block before
     hint: float
     parts: list[str] = field(default_factory=list)
     linked: int = 0
@@ -61,16 +65,21 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self._open: list[tuple[str, int, float, bool]] = []  # name, id, hint, inside an article
         self._count: Counter[str] = Counter()  # open elements by name
+        self._around: list[int] = []  # ids of the open elements that make blocks
+        self._depth, self._lowest = 0, 0  # of the last block, and the least since then
         self._next, self._unseen, self._links, self._new = 0, 0, 0, True
 
     def _hint(self, tag: str, attrs: list[tuple[str, str | None]], hint: float, inside: bool) -> tuple[float, bool]:
         named = {k: v or "" for k, v in attrs}
-        words = {w.lower() for k in ("class", "id", "role", "aria-label") for w in NAME_WORD.findall(named.get(k, ""))}
+        names = [n for k in ("class", "id", "role") for n in named.get(k, "").split()] + [named.get("aria-label", "")]
+        parts = [[w.lower() for w in NAME_WORD.findall(name)] for name in names]
+        words = {w for name in parts for w in name}
+        last = {next((w for w in reversed(name) if w in AROUND or w in INSIDE), "") for name in parts}
         if tag in ("html", "body"):
             return hint, inside
         hidden = "hidden" in named or re.search(r"display:\s*none", named.get("style", "")) is not None
         header = (tag == "header" or words & {"header", "masthead", "topbar"}) and not inside
-        if tag in BOILERPLATE or hidden or header or words & AROUND and not words & INSIDE:
+        if tag in BOILERPLATE or hidden or header or last & AROUND and not last & INSIDE:
             return hint - AROUND_COST, inside
         if tag in ("article", "main") or words & {"article", "main"}:
             return hint + (0 if inside else INSIDE_GAIN), True
@@ -92,12 +101,17 @@ class _Blocks(HTMLParser):
             hint, inside = self._hint(tag, attrs, hint, inside)
         self._next += 1
         self._open.append((tag, self._next, hint, inside))
+        if tag in BLOCKS:
+            self._around.append(self._next)
         self._count[tag] += 1
         self._unseen += tag in UNSEEN
         self._links += tag == "a"
 
     def _close(self) -> None:
         tag = self._open.pop()[0]
+        if tag in BLOCKS:
+            self._around.pop()
+            self._lowest = min(self._lowest, len(self._around))
         self._count[tag] -= 1
         self._unseen -= tag in UNSEEN
         self._links -= tag == "a"
@@ -116,8 +130,10 @@ class _Blocks(HTMLParser):
         if self._new:
             if not data.strip():
                 return
-            path = tuple(o[1] for o in self._open[-12:] if o[0] in BLOCKS)
-            self.blocks.append(Block(path, self._open[-1][2] if self._open else 0.0))
+            depth = len(self._around)
+            self.blocks.append(Block(self._around[-2] if depth > 1 else 0, self._depth + depth - 2 * self._lowest,
+                                     self._open[-1][2] if self._open else 0.0))
+            self._depth = self._lowest = depth
             self._new = False
         self.blocks[-1].parts.append(data)
         if self._links:
@@ -141,16 +157,6 @@ def preference(block: Block) -> float:
     return block.hint + 1.0 + min(words / 8, 3.0) - 6 * linked
 
 
-def closeness(a: Block, b: Block) -> float:
-    """Ties neighbours by how few elements lie between them."""
-    shared = 0
-    for x, y in zip(a.path, b.path, strict=False):
-        if x != y:
-            break
-        shared += 1
-    return 0.8 / (1 + len(a.path) + len(b.path) - 2 * shared)
-
-
 def minimum_cut(prefer: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """True for the nodes on the content side of a minimum cut; ties go to boilerplate.
 
@@ -196,19 +202,22 @@ def minimum_cut(prefer: list[float], edges: list[tuple[int, int, float]]) -> lis
 def main_text(html: str | None) -> str:
     """The page's main text, blocks joined by one space; empty for null, empty or text-free pages."""
     blocks = parse_blocks(html) if html else []
-    edges = [(i, i + 1, closeness(a, b)) for i, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False))]
-    last: dict[tuple[int, ...], int] = {}
+    edges = [(i - 1, i, TIE / (1 + b.apart)) for i, b in enumerate(blocks) if i]
+    last: dict[int, int] = {}
     for i, block in enumerate(blocks):  # the previous child of the same element, however much stands between
-        parent = block.path[:-1]
-        if parent in last and last[parent] < i - 1:
-            edges.append((last[parent], i, 0.2))
-        last[parent] = i
+        if last.get(block.parent, i) < i - 1:
+            edges.append((last[block.parent], i, TIE / 6))
+        last[block.parent] = i
     content = minimum_cut([preference(b) for b in blocks], edges)
     return " ".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", text_col: str = "main_text") -> DataFrame:
-    """``pages`` with the main text of every row; other columns pass through."""
+    """``pages`` with the main text of every row; other columns pass through.
+
+    Null and empty pages, and pages without text, get an empty text.  Repeated
+    rows stay.  A column already named ``text_col`` is replaced.
+    """
     ship_package(pages.sparkSession)
 
     @F.pandas_udf("string")
