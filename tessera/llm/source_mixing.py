@@ -1,13 +1,13 @@
 """Mix text sources to target weights, in DataFrame operations alone.
 
 Each source's words are packed, document after document, into blocks of fixed
-length; the last one may be partly full.  The mix consists of output shards with
-equal numbers of slots.  A source needs as many slots as blocks of its mean fill
-make up its target.  Evenly spaced points over all sources deal the slots, and
-the shards take turns at the points, so that both in each shard and in the whole
-mix a source gets what it needs, rounded up or down.  The slots of a source are numbered over all shards and mapped to
-its blocks by pseudorandom permutations: one pass over all blocks, then another
-in a new order.  A join by block index says which words the mix takes.
+length; the last one may be partly full.  A source needs as many slots of
+the mix as blocks of its mean fill make up its target.  Every slot draws its
+output shard, so a source's counts in the shards are a multinomial draw that adds
+up to just what it needs, and shards are about equally long.  The slots of a
+source are mapped to its blocks by pseudorandom permutations: one pass over all
+blocks, then another in a new order.  A join by block index says which words the
+mix takes.
 
 A source is repeated at most ``most`` times; what it can't supply is shared out
 among the other sources by weight.
@@ -69,9 +69,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mix as ``(slots, documents)``.
 
     ``slots``: ``shard, source, slot, block``: which block of which source fills
-    each place of each output shard.  ``documents``: for every input row ``id,
-    size, source, source_size, target, taken``, ``taken`` being its words in the
-    mix, repeats counted, never more than ``most`` times its size.
+    each place of the mix, and in which output shard.  Slots are numbered by source.
+    ``documents``: for every input row ``id, size, source, source_size, target,
+    taken``, ``taken`` being its words in the mix, repeats counted, never more than
+    ``most`` times its size.
 
     Texts that are null or have no words have size 0 and take no part.  Repeated
     rows are documents of their own.  A null source is a source.
@@ -84,28 +85,18 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "number", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))).withColumn(
         "blocks", F.ceil(F.col("source_size") / block_words)).withColumn(
         "need", F.when(F.col("source_size") > 0, F.col("target") * F.col("blocks") / F.col("source_size")).otherwise(0.0)).withColumn(
-        "upto", F.sum("need").over(Window.orderBy("number"))).withColumn(
-        "total", F.sum("need").over(Window.partitionBy(F.lit(0)))))  # one row a source
-
-    # Shard s has points (i + offset) / width; a source owns those in its stretch of [0, 1).
-    n_slots = F.ceil(F.col("total"))
-    n_shards = F.ceil(n_slots / shard_slots)
-    shards = sources.filter("need > 0").withColumn("shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
-    width = F.ceil(n_slots / n_shards)
-    offset = (F.col("shard") + F.pmod(F.xxhash64(F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)) / n_shards
-
-    def points_below(share: Column) -> Column:
-        return F.greatest(F.lit(0), F.least(F.col("width"), F.ceil(share * F.col("width") - F.col("offset")))).cast("long")
-
-    drawn = shards.withColumn("width", width).withColumn("offset", offset).withColumn(
-        "count", points_below(F.col("upto") / F.col("total")) - points_below((F.col("upto") - F.col("need")) / F.col("total")))
-    numbered = drawn.withColumn("from", F.sum("count").over(Window.partitionBy("number").orderBy("shard")) - F.col("count"))
+        "upto", F.round(F.sum("need").over(Window.orderBy("number")))).withColumn(
+        "n_slots", (F.col("upto") - F.lag("upto", 1, 0.0).over(Window.orderBy("number"))).cast("long")).withColumn(
+        "n_shards", F.ceil(F.sum("n_slots").over(Window.partitionBy(F.lit(0))) / shard_slots)))  # one row a source
+
     turn = F.floor(F.col("slot") / F.col("blocks"))
     step = F.coalesce(*[F.when(F.col("blocks") % p != 0, F.lit(p)) for p in STEPS])
     start = F.pmod(F.xxhash64("number", "turn", F.lit(seed)), F.col("blocks"))
-    slots = (numbered.filter("count > 0")
-             .repartition("number", "shard")  # the window above left each source to one task
-             .withColumn("slot", F.explode(F.sequence(F.col("from"), F.col("from") + F.col("count") - 1)))
+    slots = (sources.filter("n_slots > 0")
+             .withColumn("from", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1, F.lit(shard_slots))))
+             .repartition("number", "from")  # one task holds all sources, many make their slots
+             .withColumn("slot", F.explode(F.sequence("from", F.least(F.col("from") + shard_slots, F.col("n_slots")) - 1)))
+             .withColumn("shard", F.pmod(F.xxhash64("number", "slot", F.lit(seed)), F.col("n_shards")))
              .withColumn("turn", turn).filter(F.col("turn") < most)
              .withColumn("block", (F.col("slot") % F.col("blocks") * step + start) % F.col("blocks"))
              .select("shard", "source", "number", "slot", "block"))

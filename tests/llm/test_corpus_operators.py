@@ -152,7 +152,22 @@ def test_mix_meets_targets_and_limits(spark):
     assert len({round(v, 3) for v in open_share.values()}) <= 1
     for source, (_, target) in sources.items():
         assert sum(r["taken"] for r in got if r["source"] == source) == pytest.approx(target, rel=0.03)
-    assert slots.groupBy("shard", "source", "slot").count().filter("count > 1").isEmpty()
+    slots = slots.toPandas()
+    assert not slots.duplicated(["source", "slot"]).any()
+    # A plain walk over the same slots takes the same words: blocks of each source hold 16 words of its documents in turn.
+    words = {s: 0 for s in sources}
+    for source, size, block in zip(slots["source"], slots["source"].map(lambda s: sources[s][0]), slots["block"], strict=True):
+        words[source] += min(16, size - 16 * block)
+    assert words == {s: sum(r["taken"] for r in got if r["source"] == s) for s in sources}
+
+
+def test_shards_of_a_mix_are_drawn_from_the_target_shares(spark):
+    df = spark.createDataFrame([(i, "word " * 640, "abc"[i % 3]) for i in range(900)], "doc_id long, text string, source string")
+    slots = source_mixing.mix_sources(df, shard_slots=900)[0].groupBy("shard").pivot("source").count().toPandas().set_index("shard")
+    assert sorted(slots.index) == list(range(10))
+    expected = np.outer(slots.sum(axis=1), slots.sum(axis=0)) / slots.to_numpy().sum()
+    spread = ((slots.to_numpy() - expected) ** 2 / expected).sum()
+    assert 4.9 < spread < 42.3  # chi-square with 18 degrees of freedom, 0.1 % at either side
 
 
 def test_small_sources_reach_their_targets(spark):
