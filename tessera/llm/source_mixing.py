@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage
+from tessera.runtime import cut_lineage, shuffle_partitions
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Prime multipliers of the block permutations; one that divides no block count is left for every count below their product.
@@ -94,7 +94,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     start = F.pmod(F.xxhash64("number", "turn", F.lit(seed)), F.col("blocks"))
     slots = (sources.filter("n_slots > 0")
              .withColumn("from", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1, F.lit(shard_slots))))
-             .repartition("number", "from")  # one task holds all sources, many make their slots
+             .repartition(shuffle_partitions(docs.sparkSession), "number", "from")  # few rows now, but many slots
              .withColumn("slot", F.explode(F.sequence("from", F.least(F.col("from") + shard_slots, F.col("n_slots")) - 1)))
              .withColumn("shard", F.pmod(F.xxhash64("number", "slot", F.lit(seed)), F.col("n_shards")))
              .withColumn("turn", turn).filter(F.col("turn") < most)
