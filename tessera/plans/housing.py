@@ -518,8 +518,13 @@ def diagnostic_rows(encoded: DataFrame) -> DataFrame:
 
 def price_correlation(encoded: DataFrame, min_abs: float = 0.5) -> DataFrame:
     rows = diagnostic_rows(encoded)
-    aggs = [F.corr(F.col(c).cast("double"), F.col("price").cast("double")).alias(c) for c in DIAGNOSTIC_COLUMNS]
-    long = rows.agg(*aggs).select(
+    price = F.col("price").cast("double")
+
+    def correlation(name: str):  # corr() fails on a constant column in ANSI mode; this is null there
+        x = F.when(price.isNotNull(), F.col(name).cast("double"))
+        return F.try_divide(F.covar_pop(x, price), F.stddev_pop(x) * F.stddev_pop(price))
+
+    long = rows.agg(*[correlation(c).alias(c) for c in DIAGNOSTIC_COLUMNS]).select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("r")) for c in DIAGNOSTIC_COLUMNS])
         ).alias("x")

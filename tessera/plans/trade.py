@@ -384,13 +384,9 @@ def box_summary(values: DataFrame, keys: list[str], value: str = "value", exact:
     whisk = joined.groupBy(*keys).agg(
         F.min(F.when(v >= low, v)).alias("whisker_low"),
         F.max(F.when(v <= high, v)).alias("whisker_high"),
+        F.count(F.when((v < low) | (v > high), 1)).alias("outliers"),
     )
-    out = quart.join(whisk, keys)
-    joined2 = values.join(out.select(*keys, "whisker_low", "whisker_high"), keys)
-    outl = joined2.groupBy(*keys).agg(
-        F.count(F.when((v < F.col("whisker_low")) | (v > F.col("whisker_high")), 1)).alias("outliers")
-    )
-    return out.join(outl, keys)
+    return quart.join(whisk, keys)
 
 
 def error_box_summary(forecast: DataFrame) -> DataFrame:
