@@ -110,9 +110,10 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.floor(F.col("first") / block_words), F.floor(last / block_words))).alias("block"))
     shared = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
         F.col("first"), F.col("block") * block_words)
-    taken = parts.join(uses, ["number", "block"]).groupBy("row").agg(F.sum(shared * F.col("uses")).alias("taken"))
+    # Both tables grow with the texts.  Spark sizes ``uses`` by the few rows of ``sources`` and would broadcast it.
+    taken = parts.join(uses.hint("merge"), ["number", "block"]).groupBy("row").agg(F.sum(shared * F.col("uses")).alias("taken"))
     known = sources.select(F.col("source").alias("_source"), "source_size", "target")
-    documents = rows.join(taken, "row", "left").join(
+    documents = rows.join(taken.hint("merge"), "row", "left").join(
         known, F.col("source").eqNullSafe(F.col("_source"))).select(
         "id", "size", "source", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     return slots.drop("number"), documents

@@ -170,6 +170,14 @@ def test_shards_of_a_mix_are_drawn_from_the_target_shares(spark):
     assert 4.9 < spread < 42.3  # chi-square with 18 degrees of freedom, 0.1 % at either side
 
 
+def test_mixing_joins_words_to_slots_by_shuffle(spark, capsys):
+    """Both sides grow with the texts, so neither may be gathered on the driver for a broadcast."""
+    df = spark.createDataFrame([(i, "a b c " * 20, "s") for i in range(50)], "doc_id long, text string, source string")
+    source_mixing.mix_sources(df)[1].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [number" in plan and "BroadcastHashJoin [number" not in plan
+
+
 def test_small_sources_reach_their_targets(spark):
     sizes = [10] * 150 + [100] * 50 + [60_000]
     df = spark.createDataFrame([(i, "word " * n, f"s{i:03}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
