@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.clustering import dbscan_grid, silhouette_grid
 from tessera.operators.knn import knn_grid
+from tessera.operators.vector_blocks import nearest_in_blocks
 from tessera.operators.linalg import elastic_net_from_stats, gram_stats, variance_inflation
 from tessera.operators.mixture import assign_components, fit_mixtures
 from tessera.operators.neighbors import knn_mean_grid, knn_vote_1d
@@ -111,6 +112,20 @@ def test_knn_grid_matches_brute_force(spark, exclude_self, use_key):
     assert got_map == expected
 
 
+@pytest.mark.parametrize("block", [16, 2048])
+def test_nearest_in_blocks_matches_brute_force(spark, block):
+    """Keys of several blocks, keys that share one, a key of one point, and points in one place."""
+    rng = np.random.default_rng(12)
+    pts = [(i, [float(x) for x in np.round(rng.normal(0, 3, 4), 1)], int(i % 3 if i < 90 else i % 7 + 10)) for i in range(120)]
+    pts += [(200 + i, pts[0][1], pts[0][2]) for i in range(6)] + [(300, [0.0] * 4, 99)]
+    df = spark.createDataFrame(pts, "id long, vec array<double>, key int")
+    expected = {q: ids for q, ids in _brute_knn(pts, pts, 3, True, True).items() if ids}
+    got = {q: list(g.sort_values("rank")["id"]) for q, g in nearest_in_blocks(df, 3, block=block).toPandas().groupby("query_id")}
+    assert got == expected
+    some = nearest_in_blocks(df, 3, df.filter("id % 10 = 0").select("id"), block).toPandas()
+    assert {q: list(g.sort_values("rank")["id"]) for q, g in some.groupby("query_id")} == {q: v for q, v in expected.items() if q % 10 == 0}
+
+
 def test_knn_mean_grid_matches_brute_force(spark):
     rng = random.Random(5)
     donors = [(i, float(rng.randint(40, 60)), rng.randint(0, 3), rng.randint(0, 2), float(rng.randint(1, 6))) for i in range(80)]
