@@ -12,7 +12,7 @@ from tessera.plans.housing import holdout_split, latest_scrape
 from tessera.plans.trade import latest_edition
 from tessera.sources import html_cards
 from tessera.sources.html_cards import parse_cards
-from tessera.sources.store import VersionedTable
+from tessera.sources.store import VersionedTable, write_table
 
 
 def test_stop_word_list_has_179_words():
@@ -144,3 +144,9 @@ def test_pages_reach_workers_in_small_batches(spark, monkeypatch):
     pages = spark.range(500).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit("<p>").alias("html")).coalesce(1)
     sizes = [r.page_id for r in html_cards.extract_cards(pages).collect()]
     assert sum(sizes) == 500 and max(sizes) <= html_cards.PAGES_AT_ONCE
+
+
+def test_partitioned_table_has_one_file_a_folder(spark, tmp_path):
+    rows = spark.range(4000).select((F.col("id") % 5).alias("part"), "id").repartition(8, "id")
+    back = write_table(rows, str(tmp_path / "t"), partition_by=["part"])
+    assert back.count() == 4000 and len(list((tmp_path / "t").glob("part=*/*.parquet"))) == 5
