@@ -136,6 +136,7 @@ def merge_editions(spark: SparkSession, monthly: DataFrame, table_path: str) ->
     change the result.
     """
     table = VersionedTable(spark, table_path, latest_edition)
+    monthly = cut_lineage(monthly)  # read for every edition; the monthly table has a file per report
     editions = sorted(r[0] for r in monthly.select("edition").distinct().collect())
     for e in editions:
         table.merge(monthly.filter(F.col("edition") == e), f"edition-{e}", latest_edition)
