@@ -1,8 +1,14 @@
 """Cases at the edge of the operators' input: far queries, tied means, stored batches, CSV text."""
 
+from pathlib import Path
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators.clustering import dbscan_grid, silhouette_grid
 from tessera.operators.knn import knn_grid
+from tessera.operators.vector_blocks import nearest_in_blocks
 from tessera.plans.movies import top_directors
 from tessera.sources.readers import read_csv, write_csv
 from tessera.sources.store import VersionedTable
@@ -57,3 +63,26 @@ def test_small_batches_leave_large_parts_alone(spark, tmp_path):
     assert not VersionedTable(spark, path, newest).merge(spark.createDataFrame([(1, 9)], "id long, v int"), "b2", newest)
     got = {r.id: r.v for r in VersionedTable(spark, path, newest).read().collect()}
     assert got == {i: i if 1 <= i <= 4 else 0 for i in range(100)} | {200: 4}
+
+
+@pytest.mark.parametrize("job, copies", [("nearest", 1), ("dbscan", 2), ("silhouette", 1)])
+def test_vectors_are_stored_few_times(spark, tmp_path, job, copies):
+    """Each packing into blocks writes the vectors once; ids and labels take half a copy more at most."""
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(0, 1, 100).tolist(), i % 2) for i in range(3000)]
+    spark.createDataFrame(rows, "id long, vec array<double>, key int").write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
+    labels = points.select(F.lit(0).alias("setting"), "id", F.col("key").cast("long").alias("cluster"))
+
+    def stored():
+        folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    if job == "nearest":
+        assert nearest_in_blocks(points, 3).count() == 9000
+    elif job == "dbscan":
+        assert dbscan_grid(points, [(11.0, 1)]).count() == 3000
+    else:
+        assert silhouette_grid(points, labels, [0]).first().scored == 3000
+    assert stored() - before < (copies + 0.5) * 3000 * 100 * 8
