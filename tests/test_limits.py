@@ -86,3 +86,19 @@ def test_vectors_are_stored_few_times(spark, tmp_path, job, copies):
     else:
         assert silhouette_grid(points, labels, [0]).first().scored == 3000
     assert stored() - before < (copies + 0.5) * 3000 * 100 * 8
+
+
+def test_features_of_zeros_and_ones_are_stored_as_bits(spark, tmp_path):
+    """Clusters of derived coordinates equal those of stored ones, without storing a number for each feature."""
+    x = (np.random.default_rng(4).random((3000, 200)) < 0.1).astype(int)
+    turn = np.random.default_rng(5).normal(0, 1, (200, 3))
+    spark.createDataFrame([(i, r.tolist(), (r @ turn).tolist()) for i, r in enumerate(x)],
+                          "id long, x array<int>, at array<double>").write.parquet(str(tmp_path / "points"))
+    points = spark.read.parquet(str(tmp_path / "points"))
+    folder = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    before = sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    got = dbscan_grid(points.select("id", F.col("x").alias("vec")), [(0.8, 1)], vectors=lambda v: v @ turn)
+    assert sum(f.stat().st_size for f in folder.rglob("*") if f.is_file()) - before < 3000 * 200 * 8 / 4
+    expected = dbscan_grid(points.select("id", F.col("at").alias("vec")), [(0.8, 1)])
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert 10 < got.select("cluster").distinct().count() < 2900
