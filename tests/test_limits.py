@@ -1,5 +1,6 @@
 """Cases at the edge of the operators' input: far queries, tied means, stored batches, CSV text."""
 
+import random
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators.clustering import dbscan_grid, silhouette_grid
 from tessera.operators.knn import knn_grid
 from tessera.operators.vector_blocks import nearest_in_blocks
-from tessera.plans.movies import top_directors
+from tessera.plans.movies import item_features, top_directors
 from tessera.sources.readers import read_csv, write_csv
 from tessera.sources.store import VersionedTable
 
@@ -102,3 +103,20 @@ def test_features_of_zeros_and_ones_are_stored_as_bits(spark, tmp_path):
     expected = dbscan_grid(points.select("id", F.col("at").alias("vec")), [(0.8, 1)])
     assert sorted(got.collect()) == sorted(expected.collect())
     assert 10 < got.select("cluster").distinct().count() < 2900
+
+
+def test_movie_features_leave_long_texts_behind(spark, tmp_path):
+    """The made-up descriptions can't be compressed much, so their room would show in the session's folder."""
+    letters = random.Random(5)
+    text = ["".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=10_000)) for _ in range(300)]
+    rows = [(i, f"Film {i}", "Drama, Crime", 1990 + i % 9, 90 + i % 5, 7.5, "60", "1,200", None if i == 7 else t,
+             "[0, ['English'], 5, 'A. Person', 'A heist goes wrong']") for i, t in enumerate(text)]
+    spark.createDataFrame(rows, "movie_id long, name string, genre string, year_of_release int, runtime_minutes int, "
+                          "movie_rating double, metascore string, votes string, description string, details string"
+                          ).write.parquet(f"{tmp_path}/movie_records.parquet")
+    spark.createDataFrame([("heists", "heist")], "form string, lemma string").write.parquet(f"{tmp_path}/lemma_lexicon.parquet")
+    stored = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {f for f in stored.rglob("*") if f.is_file()}
+    items = item_features(spark, str(tmp_path)).items
+    assert {r["movie_id"] for r in items.collect()} == set(range(300)) - {7}  # a record without its description is not complete
+    assert sum(f.stat().st_size for f in stored.rglob("*") if f.is_file() and f not in before) < 1_000_000
